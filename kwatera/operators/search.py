@@ -96,7 +96,9 @@ def filter_listings(listings: DataFrame, f: SearchFilters) -> DataFrame:
     return listings.where(filter_condition(f))
 
 
-RECENT_FIRST = [F.col("created_at").desc(), F.col("id").desc()]
+def recent_first() -> list[Column]:
+    """Result order: newest created_at first, then highest id."""
+    return [F.col("created_at").desc(), F.col("id").desc()]
 
 
 def search_page(listings: DataFrame, f: SearchFilters) -> DataFrame:
@@ -108,8 +110,8 @@ def search_page(listings: DataFrame, f: SearchFilters) -> DataFrame:
     hits = filter_listings(listings, f)
     total = hits.agg(F.count(F.lit(1))).scalar()  # scalar subquery over the whole filter
     start = (f.page - 1) * f.page_size
-    page = hits.select(*CARD_COLUMNS).orderBy(*RECENT_FIRST).offset(start).limit(f.page_size)
-    w = Window.orderBy(*RECENT_FIRST)  # at most page_size rows
+    page = hits.select(*CARD_COLUMNS).orderBy(*recent_first()).offset(start).limit(f.page_size)
+    w = Window.orderBy(*recent_first())  # at most page_size rows
     page = page.withColumn("position", F.row_number().over(w).cast("int"))
     return page.select(*CARD_COLUMNS, "position", total.cast("long").alias("total"))
 
@@ -126,8 +128,8 @@ def page_after(
     if cursor is not None:
         c, i = cursor
         hits = hits.where((F.col("created_at") < F.lit(c)) | ((F.col("created_at") == F.lit(c)) & (F.col("id") < F.lit(i))))
-    page = hits.select("id", "created_at").orderBy(*RECENT_FIRST).limit(size)
-    w = Window.orderBy(*RECENT_FIRST)  # at most ``size`` rows
+    page = hits.select("id", "created_at").orderBy(*recent_first()).limit(size)
+    w = Window.orderBy(*recent_first())  # at most ``size`` rows
     return page.withColumn("position", F.row_number().over(w).cast("int"))
 
 
