@@ -393,3 +393,21 @@ def stratified_sample(spark, d):
 
 def cap_collected(spark, d):
     return H.cap_collected(_t(spark, d, "search_pages"), 108)
+
+
+# ---- similarity, snapshots -------------------------------------------------------------------
+
+def near_duplicate_descriptions(spark, d):
+    from kwatera.operators.similarity import near_duplicate_pairs
+
+    latest = latest_normalized(_t(spark, d, "offer_files")).select("offer_id", "description")
+    return near_duplicate_pairs(latest, "offer_id", "description")
+
+
+def snapshot_roundtrip(spark, d):
+    from kwatera.session import run_dir
+
+    rows = L.ingest_offers(_t(spark, d, "offer_files"), _t(spark, d, "model_notes")).select(*NORMALIZED_COLUMNS)
+    path = f"{run_dir(spark, 'snapshot')}/snapshot"
+    L.write_snapshot(rows, path)
+    return L.read_snapshot(spark, path)

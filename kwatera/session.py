@@ -48,27 +48,3 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def ship_package(spark: SparkSession, zip_dir: str) -> str:
-    """Zip this package into ``zip_dir`` and add it to the Python path of every executor.
-
-    Needed only for the Arrow-batched Python steps (``applyInPandasWithState``)
-    when the package is not installed on the cluster; the zip is written once
-    per folder.
-    """
-    import os
-    import zipfile
-
-    import kwatera
-
-    pkg_dir = os.path.dirname(os.path.abspath(kwatera.__file__))
-    target = os.path.join(zip_dir, "kwatera.zip")
-    if not os.path.exists(target):
-        with zipfile.ZipFile(target, "w") as z:
-            for folder, _, names in os.walk(pkg_dir):
-                for n in names:
-                    if n.endswith(".py"):
-                        full = os.path.join(folder, n)
-                        z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(target)
-    return target

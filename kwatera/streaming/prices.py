@@ -10,9 +10,11 @@ restart neither repeats nor misses a drop.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -21,6 +23,9 @@ from kwatera.functions.parse import money_at
 from kwatera.sources.offers import valid_documents
 from kwatera.streaming.land import read_landing_stream
 
+# The stateful step runs in Python workers; ship this module's functions by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DROP_SCHEMA = "offer_id long, path string, landed_at timestamp, old_price long, new_price long"
 STATE_SCHEMA = "seen boolean, price long"
 
