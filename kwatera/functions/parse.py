@@ -64,27 +64,27 @@ def money_from_text(s: Column) -> Column:
     return F.when(digits != "", digits).try_cast("bigint")
 
 
-def rooms_at(v: Column, path: str) -> Column:
+def rooms_at(v: Column, path: str, k: Column | None = None) -> Column:
     """Rooms from a document field: a JSON integer passes through, text is parsed."""
-    k = J.kind(v, path)
+    k = J.kind(v, path) if k is None else k
     return (
         F.when(J.is_integer(v, path, k), J.long_at(v, path).try_cast("int"))
         .when(k == "STRING", rooms_from_text(J.text_at(v, path)))
     )
 
 
-def floor_at(v: Column, path: str) -> Column:
+def floor_at(v: Column, path: str, k: Column | None = None) -> Column:
     """Floor from a document field: a JSON integer passes through, names are looked up."""
-    k = J.kind(v, path)
+    k = J.kind(v, path) if k is None else k
     return (
         F.when(J.is_integer(v, path, k), J.long_at(v, path).try_cast("int"))
         .when(k == "STRING", floor_from_text(J.text_at(v, path)))
     )
 
 
-def money_at(v: Column, path: str) -> Column:
+def money_at(v: Column, path: str, k: Column | None = None) -> Column:
     """Money from a document field: numbers round half up, text keeps its digits."""
-    k = J.kind(v, path)
+    k = J.kind(v, path) if k is None else k
     return (
         F.when(J.is_number(k), half_up(J.double_at(v, path)))
         .when(k == "STRING", money_from_text(J.text_at(v, path)))

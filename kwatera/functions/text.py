@@ -105,6 +105,26 @@ def strip_html(c: Column) -> Column:
     return F.when(c.isNull() | (c == ""), F.lit(None).cast("string")).otherwise(F.nullif(s, F.lit("")))
 
 
+def with_plain_text(df, src: str, out: str):
+    """``df`` plus ``out`` = strip_html(``src``), computed in stages.
+
+    Same rules as ``strip_html``; each intermediate text is its own column, so
+    the optimiser keeps it as a separate projection and evaluates it once per
+    row instead of once per reference.
+    """
+    c = F.col(src)
+    d = df.withColumn("_h1", F.regexp_replace(c, "<[^>]*>", " "))
+    d = d.withColumn("_h2", _decode_decimal_entities(F.col("_h1")))
+    s = F.regexp_replace(F.col("_h2"), "(?i)&(?!(?:amp|lt|gt|quot);)[a-z]+;", " ")
+    s = F.regexp_replace(s, "(?i)&lt;", "<")
+    s = F.regexp_replace(s, "(?i)&gt;", ">")
+    s = F.regexp_replace(s, "(?i)&quot;", '"')
+    s = F.regexp_replace(s, "(?i)&amp;", "&")
+    d = d.withColumn("_h3", F.trim(F.regexp_replace(s, f"{WS}+", " ")))
+    d = d.withColumn(out, F.when(c.isNull() | (c == "") | (F.col("_h3") == ""), F.lit(None).cast("string")).otherwise(F.col("_h3")))
+    return d.drop("_h1", "_h2", "_h3")
+
+
 def like_literal_backslash(q: Column) -> Column:
     """Make a user's text usable as a LIKE pattern where only '%' and '_' are wildcards."""
     return F.regexp_replace(q, r"\\", r"\\\\")

@@ -22,7 +22,7 @@ from kwatera.functions.listing import flag_incomplete as flag_incomplete_expr
 from kwatera.functions.listing import resolve_offer_type as resolve_offer_type_expr
 from kwatera.functions import jsonfields as J
 from kwatera.functions.parse import floor_at, money_at, rooms_at
-from kwatera.functions.text import strip_html as strip_html_expr
+from kwatera.functions.text import with_plain_text
 from kwatera.operators import dedupe as DD
 from kwatera.operators import digest as DG
 from kwatera.operators import enrich as E
@@ -104,7 +104,8 @@ def parse_price(spark, d):
 
 
 def strip_html(spark, d):
-    return _valid_docs(spark, d).select("path", strip_html_expr(J.string_at(F.col("_v"), "$.description")).alias("description"))
+    raw = _valid_docs(spark, d).select("path", J.string_at(F.col("_v"), "$.description").alias("html"))
+    return with_plain_text(raw, "html", "description").select("path", "description")
 
 
 def first_district(spark, d):

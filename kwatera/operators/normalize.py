@@ -8,44 +8,58 @@ from pyspark.sql import functions as F
 from kwatera.functions import jsonfields as J
 from kwatera.functions.listing import dedupe_key, derive_unit_price, first_where, flag_incomplete, resolve_offer_type
 from kwatera.functions.parse import floor_at, money_at, rooms_at
-from kwatera.functions.text import strip_html, trim_ws
+from kwatera.functions.text import trim_ws, with_plain_text
 from kwatera.schemas import SOURCE, SOURCE_URL_PREFIX
 from kwatera.sources.offers import latest_per_key, valid_documents
 
 _LOCATIONS = "array<struct<locationLevel:string,name:string>>"
 
 
-def _slug_text(v: Column) -> Column:
-    # A missing or null slug is rendered the way string interpolation does it.
-    k = J.kind(v, "$.slug")
-    return F.when(k.isNull(), F.lit("undefined")).when(k == "VOID", F.lit("null")).otherwise(J.text_at(v, "$.slug"))
+# Fields whose JSON kind decides how they are parsed.
+_KINDED = {
+    "k_price": "$.totalPrice.value", "k_fee": "$.rentPrice.value", "k_unit": "$.pricePerSquareMeter.value",
+    "k_area": "$.areaInSquareMeters", "k_rooms": "$.roomsNumber", "k_floor": "$.floorNumber",
+    "k_tx": "$.transaction", "k_tag": "$.offerType", "k_desc": "$.description", "k_city": "$.location.address.city.name",
+    "k_street": "$.location.address.street.name", "k_slug": "$.slug",
+}
 
 
-def offer_fields(v: Column) -> list[Column]:
-    """The consumed fields of an offer document, each parsed by its own rule."""
-    price = money_at(v, "$.totalPrice.value")
-    area_kind = J.kind(v, "$.areaInSquareMeters")
-    area = F.when(J.is_number(area_kind), J.double_at(v, "$.areaInSquareMeters"))
+def offer_fields(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """The consumed fields of parsed offer documents, each parsed by its own rule.
+
+    Runs as a few narrow projections: first the JSON kind of every field,
+    then the typed values, then the text clean-up, so that no intermediate is
+    evaluated more than once per row.
+    """
+    v = F.col("_v")
+    kinds = docs.select(*keep, "_v", *[J.kind(v, p).alias(k) for k, p in _KINDED.items()])
+    k = F.col
     locations = F.try_variant_get(v, "$.location.reverseGeocoding.locations", _LOCATIONS)
-    street = J.string_at(v, "$.location.address.street.name")
-    title = J.text_at(v, "$.title")
-    return [
+    street = J.string_at(v, "$.location.address.street.name", k("k_street"))
+    slug = F.when(k("k_slug").isNull(), F.lit("undefined")).when(k("k_slug") == "VOID", F.lit("null")).otherwise(
+        J.text_at(v, "$.slug")
+    )
+    typed = kinds.select(
+        *keep,
         J.long_at(v, "$.id").cast("string").alias("source_id"),
-        resolve_offer_type(J.string_at(v, "$.transaction"), J.string_at(v, "$.offerType")).alias("offer_type"),
-        F.concat(F.lit(SOURCE_URL_PREFIX), _slug_text(v)).alias("source_url"),
-        F.coalesce(trim_ws(title), F.lit("")).alias("title"),
-        strip_html(J.string_at(v, "$.description")).alias("description"),
-        price.alias("price"),
-        money_at(v, "$.rentPrice.value").alias("monthly_fee"),
-        money_at(v, "$.pricePerSquareMeter.value").alias("given_unit_price"),
-        area.alias("area_m2"),
-        rooms_at(v, "$.roomsNumber").alias("rooms"),
-        floor_at(v, "$.floorNumber").alias("floor"),
-        J.string_at(v, "$.location.address.city.name").alias("city"),
+        resolve_offer_type(J.string_at(v, "$.transaction", k("k_tx")), J.string_at(v, "$.offerType", k("k_tag"))).alias(
+            "offer_type"
+        ),
+        F.concat(F.lit(SOURCE_URL_PREFIX), slug).alias("source_url"),
+        F.coalesce(trim_ws(J.text_at(v, "$.title")), F.lit("")).alias("title"),
+        J.string_at(v, "$.description", k("k_desc")).alias("_desc_html"),
+        money_at(v, "$.totalPrice.value", k("k_price")).alias("price"),
+        money_at(v, "$.rentPrice.value", k("k_fee")).alias("monthly_fee"),
+        money_at(v, "$.pricePerSquareMeter.value", k("k_unit")).alias("given_unit_price"),
+        F.when(J.is_number(k("k_area")), J.double_at(v, "$.areaInSquareMeters")).alias("area_m2"),
+        rooms_at(v, "$.roomsNumber", k("k_rooms")).alias("rooms"),
+        floor_at(v, "$.floorNumber", k("k_floor")).alias("floor"),
+        J.string_at(v, "$.location.address.city.name", k("k_city")).alias("city"),
         first_where(locations, "locationLevel", "district", "name").alias("district"),
         F.when(street != "", street).alias("street"),
         F.coalesce(J.text_at(v, "$.images[0].medium"), J.text_at(v, "$.images[0].large")).alias("image_url"),
-    ]
+    )
+    return with_plain_text(typed, "_desc_html", "description").drop("_desc_html")
 
 
 def finish_record(df: DataFrame) -> DataFrame:
@@ -70,12 +84,8 @@ NORMALIZED_OUT = [
 def normalize_documents(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Normalise parsed documents (a frame with the VARIANT ``_v``); ``keep`` columns ride along."""
     keep = keep or []
-    v = F.col("_v")
-    parsed = docs.select(
-        *keep,
-        F.lit(SOURCE).alias("source"),
-        *offer_fields(v),
-        F.lit(None).cast("string").alias("summary_ai"),
+    parsed = offer_fields(docs, keep).withColumn("source", F.lit(SOURCE)).withColumn(
+        "summary_ai", F.lit(None).cast("string")
     )
     return finish_record(parsed).select(*keep, *NORMALIZED_OUT)
 

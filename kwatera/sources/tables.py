@@ -4,6 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Tables whose rows carry whole documents or pages: parsing them is the costly
+# per-row work, so their scans are spread over all cores.
+DOCUMENT_TABLES = {"offer_files", "search_pages", "detail_pages"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over all cores when the scan yields fewer partitions than cores.
+
+    A few large Parquet row groups give a few scan tasks; the per-row parsing
+    that follows is worth one shuffle to use every core.  Many input files
+    (the normal case on a cluster) already give enough partitions and leave
+    the plan unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in DOCUMENT_TABLES else df
