@@ -98,3 +98,33 @@ def result_label(total: Column) -> Column:
 def page_count(total: Column, size: int) -> Column:
     """Number of result pages, at least one."""
     return F.greatest(F.lit(1), F.ceil(total / F.lit(size))).cast("int")
+
+
+FEATURES_PL = ["balkon", "taras", "ogród", "garaż", "winda", "piwnica", "klimatyzacja"]
+
+
+def summary_sentences() -> Column:
+    """One or two factual Polish sentences from a listing's known facts and the features its text names.
+
+    First sentence: rooms, city and district; second: area, floor, price and
+    the features mentioned in the description.  Unknown facts are left out.
+    """
+    rooms = F.when(F.col("rooms") > 0, F.concat(F.col("rooms").cast("string"), F.lit("-pokojowe mieszkanie"))).otherwise(
+        F.lit("Mieszkanie")
+    )
+    where = F.when((F.col("city").isNotNull()) & (F.col("city") != ""), F.concat(F.lit(" w mieście "), F.col("city"))).otherwise(F.lit(""))
+    district = F.when((F.col("district").isNotNull()) & (F.col("district") != ""), F.concat(F.lit(", dzielnica "), F.col("district"))).otherwise(F.lit(""))
+    first = F.concat(rooms, where, district, F.lit("."))
+    floor = F.when(F.col("floor") == 0, F.lit("parter")).when(F.col("floor") == -1, F.lit("suterena")).when(
+        F.col("floor").isNotNull(), F.concat(F.col("floor").cast("string"), F.lit(". piętro"))
+    )
+    price = F.when(F.col("price").isNotNull(), F.concat(
+        F.lit("cena "), pln(F.col("price")), F.when(F.col("offer_type") == "rent", F.lit("/mies.")).otherwise(F.lit(""))
+    ))
+    area = F.when(F.col("area_m2") > 0, F.concat(F.lit("powierzchnia "), shortest_decimal(F.col("area_m2")), F.lit(" m²")))
+    text = F.lower(F.coalesce(F.col("description"), F.lit("")))
+    feats = F.array_compact(F.array(*[F.when(text.contains(f), F.lit(f)) for f in FEATURES_PL]))
+    feat = F.when(F.size(feats) > 0, F.concat(F.lit("atuty: "), F.array_join(feats, ", ")))
+    second = joined([area, floor, price, feat], ", ")
+    second = F.when(second.isNotNull(), F.concat(F.upper(F.substring(second, 1, 1)), F.substring(second, 2, 10_000), F.lit(".")))
+    return F.concat_ws(" ", first, second)

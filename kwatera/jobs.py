@@ -412,3 +412,21 @@ def snapshot_roundtrip(spark, d):
     path = f"{run_dir(spark, 'snapshot')}/snapshot"
     L.write_snapshot(rows, path)
     return L.read_snapshot(spark, path)
+
+
+# ---- learned and generated texts -------------------------------------------------------------
+
+def summarize_listings(spark, d):
+    return _t(spark, d, "listings").select("id", D.summary_sentences().alias("summary"))
+
+
+def learn_fact_extractor(spark, d):
+    from kwatera.operators.learned import learn_fact_extractor as learn
+
+    return learn(latest_normalized(_t(spark, d, "offer_files")))
+
+
+def parse_intent_model(spark, d):
+    from kwatera.operators.learned import parse_intent_model as parse
+
+    return parse(_t(spark, d, "query_texts"), _t(spark, d, "listings"))
