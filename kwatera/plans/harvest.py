@@ -155,7 +155,7 @@ def harvest_to_listings(
         raw_document(F.col("_item"), F.col("description"), F.col("offer_type"), F.col("fetched_at")).alias("doc"),
     )
     parsed = O.valid_documents(docs)
-    records = normalize_documents(parsed, keep=["fetched_at"])
+    records = normalize_documents(parsed, keep=["fetched_at"]).checkpoint()
     table = upsert(listings, records, load_time, ["fetched_at", "source_id"], with_raw_json=False)
     return flag_duplicates(table).select(*LISTING_COLUMNS)
 

@@ -76,7 +76,9 @@ def build_listings(
     New keys get ids above every earlier id in the order of their latest
     landed_at (ties source_id) and created_at = ``load_time``.
     """
-    updates = ingest_offers(offer_files, model_notes)
+    # Checkpointed to the shared folder: the upsert reads the updates several
+    # times (join, id ranking, its range sample), the ingest runs once.
+    updates = ingest_offers(offer_files, model_notes).checkpoint()
     table = upsert(listings, updates, load_time, ["landed_at", "source_id"], with_raw_json=with_raw_json)
     flagged = flag_duplicates(table)
     cols = LISTING_COLUMNS[:-1] + (["raw_json"] if with_raw_json else []) + ["created_at"]
@@ -87,7 +89,7 @@ def upsert_listings(listings: DataFrame, offer_files: DataFrame, load_time: date
     """Upsert every valid landed document, latest landing per key winning, without gap fill or flags."""
     updates = latest_per_key(
         normalize_offers(offer_files), ["source", "source_id"], [F.col("landed_at").desc(), F.col("path").desc()]
-    )
+    ).checkpoint()
     return upsert(listings, updates, load_time, ["landed_at", "source_id"], with_raw_json=False)
 
 

@@ -26,27 +26,33 @@ def parses_as_json(text: Column) -> Column:
     return F.coalesce(F.try_parse_json(text).isNotNull() & closes, F.lit(False))
 
 
-def page_state(html: Column) -> list[Column]:
-    """ok, reason, body_chars and the parsed state ``_state`` of one page's HTML."""
-    has_element = html.contains('<script id="__NEXT_DATA__"')
-    has_body = html.rlike(STATE_SCRIPT)
-    body = F.when(has_body, F.regexp_extract(html, STATE_SCRIPT, 1))
-    ok = has_body & parses_as_json(body)
+def with_page_state(pages: DataFrame, html: str = "html") -> DataFrame:
+    """``pages`` plus ok, reason, body_chars and the parsed state ``_state``.
+
+    Built in stages (script body, then one parse, then the verdict) so the
+    regular expression and the JSON parse run once per page.
+    """
+    h = F.col(html)
+    d = pages.withColumn("_has", h.rlike(STATE_SCRIPT))
+    d = d.withColumn("_body", F.when(F.col("_has"), F.regexp_extract(h, STATE_SCRIPT, 1)))
+    head = F.regexp_extract(F.col("_body"), r"^[ \t\n\r]*(.)", 1)
+    closes = (
+        F.when(head == "{", F.col("_body").rlike(r"\}[ \t\n\r]*$"))
+        .when(head == "[", F.col("_body").rlike(r"\][ \t\n\r]*$"))
+        .otherwise(F.lit(True))
+    )
+    d = d.withColumn("_parsed", F.try_parse_json(F.col("_body"))).withColumn("_closes", closes)
+    ok = F.coalesce(F.col("_parsed").isNotNull() & F.col("_closes"), F.lit(False))
+    d = d.withColumn("ok", ok)
     reason = (
-        F.when(html.isNull(), F.lit("no_html"))
-        .when(~has_element, F.lit("no_script"))
-        .when(~ok, F.lit("bad_json"))
+        F.when(h.isNull(), F.lit("no_html"))
+        .when(~h.contains('<script id="__NEXT_DATA__"'), F.lit("no_script"))
+        .when(~F.col("ok"), F.lit("bad_json"))
+    )
+    return d.select(
+        *pages.columns, "ok", reason.alias("reason"), F.char_length("_body").cast("int").alias("body_chars"),
+        F.when(F.col("ok"), F.col("_parsed")).alias("_state"),
     )
-    return [
-        F.coalesce(ok, F.lit(False)).alias("ok"),
-        reason.alias("reason"),
-        F.char_length(body).cast("int").alias("body_chars"),
-        F.when(ok, F.try_parse_json(body)).alias("_state"),
-    ]
-
-
-def with_page_state(pages: DataFrame, html: str = "html") -> DataFrame:
-    return pages.select("*", *page_state(F.col(html)))
 
 
 def extract_page_state(search_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
