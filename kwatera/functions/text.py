@@ -85,7 +85,7 @@ def _decode_decimal_entities(s: Column) -> Column:
 def strip_html(c: Column) -> Column:
     """Plain text from an HTML fragment; NULL when nothing is left.
 
-    Order matters and follows the portal's own renderer: tags become one
+    Order matters: tags become one
     blank; decimal entities become characters; the named entities amp, lt,
     gt, quot and nbsp are decoded in a single pass (any case, no rescan, so
     '&amp;lt;' gives '&lt;') and any other letters-only entity becomes a

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the jobs in ``kwatera.jobs``, with the same fixed parameters.
+"""DuckDB SQL for the jobs in ``kwatera.jobs``, with the same fixed parameters.
 
 Each constant is a complete query over the input tables registered under
 their own names.  The tests run it next to the Spark job and compare the

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for document validation and normalisation.
+"""DuckDB SQL for document validation and normalisation.
 
 Used by the tests as an independent statement of the same rules: it works on
 the raw ``offer_files`` table with DuckDB's JSON functions instead of Spark

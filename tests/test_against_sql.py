@@ -1,4 +1,4 @@
-"""Each job next to its DuckDB reference SQL over the same tables: the rows must be equal."""
+"""Each job next to its DuckDB SQL over the same tables: the rows must be equal."""
 
 import datetime
 import decimal
@@ -72,7 +72,7 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("name", DOCUMENT_JOBS + TABLE_JOBS)
-def test_job_equals_reference_sql(spark, folder, name):
+def test_job_equals_duckdb_sql(spark, folder, name):
     df = getattr(jobs, name)(spark, folder)
     got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
     rel = _duck(folder).sql(_sql(name))
