@@ -30,10 +30,13 @@ def _text_features(input_col: str) -> list:
     return [tok, bi, tf1, tf2, VectorAssembler(inputCols=["_f1", "_f2"], outputCol="features")]
 
 
-def _class_model(label: str) -> Pipeline:
-    idx = StringIndexer(inputCol=label, outputCol="_label", handleInvalid="skip")
+def _fit_classifier(train: DataFrame, label: str):
+    """Text features, a label index and a logistic regression fitted on rows whose label is known."""
+    feats = Pipeline(stages=_text_features("description")).fit(train)
+    idx = StringIndexer(inputCol=label, outputCol="_label").fit(train)
     lr = LogisticRegression(featuresCol="features", labelCol="_label", maxIter=15, regParam=0.01)
-    return Pipeline(stages=[*_text_features("description"), idx, lr])
+    model = lr.fit(idx.transform(feats.transform(train)))
+    return feats, idx.labels, model
 
 
 def _area_candidates(records: DataFrame) -> DataFrame:
@@ -63,10 +66,8 @@ def learn_fact_extractor(records: DataFrame, seed: int = 7) -> DataFrame:
     missing = base.where(F.col("rooms_s").isNull() | F.col("floor_s").isNull() | F.col("area_m2").isNull())
     out = missing.select("source_id")
     for label, name in (("rooms_s", "rooms"), ("floor_s", "floor")):
-        train = base.where(F.col(label).isNotNull())
-        model = _class_model(label).fit(train)
-        labels = model.stages[-2].labels
-        pred = model.transform(missing.where(F.col(label).isNull()))
+        feats, labels, model = _fit_classifier(base.where(F.col(label).isNotNull()), label)
+        pred = model.transform(feats.transform(missing.where(F.col(label).isNull())))
         to_label = F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1)
         out = out.join(pred.select("source_id", to_label.cast("int").alias(name)), "source_id", "left")
 

@@ -47,5 +47,5 @@ def test_summary_mentions_only_known_facts(spark):
     df = spark.createDataFrame(rows, "rooms int, city string, district string, area_m2 double, floor int, price long, "
                                      "offer_type string, description string")
     s = [r[0] for r in df.select(summary_sentences()).collect()]
-    assert s[0] == "3-pokojowe mieszkanie w mieście Kraków. Powierzchnia 55.5 m², parter, cena 650 000 zł, atuty: balkon."
+    assert s[0] == "3-pokojowe mieszkanie w mieście Kraków. Powierzchnia 55.5 m², parter, cena 650\u00a0000 zł, atuty: balkon."
     assert s[1] == "Mieszkanie."
