@@ -430,3 +430,20 @@ def parse_intent_model(spark, d):
     from kwatera.operators.learned import parse_intent_model as parse
 
     return parse(_t(spark, d, "query_texts"), _t(spark, d, "listings"))
+
+
+# ---- side outputs --------------------------------------------------------------------------
+
+def price_drops(spark, d):
+    from kwatera.operators.history import price_changes as changes
+    from kwatera.operators.history import price_drops as drops
+
+    return drops(changes(_t(spark, d, "offer_files")))
+
+
+def invalid_requests(spark, d):
+    return R.invalid_requests(R.validate_requests(_t(spark, d, "search_requests")))
+
+
+def quarantined_offer_files(spark, d):
+    return O.quarantined_documents(_t(spark, d, "offer_files"))

@@ -317,6 +317,8 @@ FROM (SELECT *, list_filter([{', '.join(f"CASE WHEN {_BROKEN[f]} THEN '{f}' END"
       FROM (SELECT DISTINCT * FROM search_requests))
 """
 
+INVALID_REQUESTS_SQL = f"SELECT request_id, bad_fields FROM ({VALIDATE_REQUESTS_SQL}) WHERE NOT valid"
+
 REQUEST_ISSUE_COUNTS_SQL = f"""
 SELECT field, count(DISTINCT request_id) AS requests FROM (
   SELECT request_id, unnest(bad_fields) AS field FROM ({VALIDATE_REQUESTS_SQL})) GROUP BY field
@@ -693,3 +695,7 @@ FROM (
   LATERAL (SELECT ((r.rooms IS NULL OR r.area_m2 IS NULL OR r.floor IS NULL) AND r.description IS NOT NULL
            AND (x.rooms IS NOT NULL OR x.area_m2 IS NOT NULL OR x.floor IS NOT NULL)) AS applied) a)
 """
+
+PRICE_DROPS_SQL = f"""
+SELECT * FROM ({PRICE_CHANGES_SQL}) WHERE old_price IS NOT NULL AND new_price IS NOT NULL AND new_price < old_price
+"""
