@@ -49,8 +49,13 @@ def dedupe_key(offer_type: Column, city: Column, district: Column, price: Column
 
 
 def first_where(arr: Column, match_field: str, value: str, out_field: str) -> Column:
-    """``out_field`` of the first array element whose ``match_field`` equals ``value``, in array order."""
-    return F.get(F.filter(arr, lambda e: e[match_field] == F.lit(value)), 0)[out_field]
+    """``out_field`` of the first array element whose ``match_field`` equals ``value``, in array order.
+
+    Written with array_position instead of a lambda filter: higher-order
+    functions take a whole projection out of whole-stage code generation.
+    """
+    pos = F.array_position(arr[match_field], F.lit(value))
+    return F.when(pos > 0, F.element_at(arr[out_field], pos.cast("int")))
 
 
 def resolve_offer_type(transaction: Column, tag: Column) -> Column:
