@@ -71,3 +71,13 @@ def resolve_offer_type(transaction: Column, tag: Column) -> Column:
 def store_area(area: Column) -> Column:
     """Area as stored: rounded half away from zero to two decimals, DECIMAL(7,2)."""
     return F.round(area.cast("double"), 2).try_cast("decimal(7,2)")
+
+
+def names_where(conds: list[tuple[Column, str]]) -> Column:
+    """The names whose condition holds, in the given order, as array<string> (empty when none).
+
+    Built with concat_ws/split rather than a lambda filter so the projection
+    keeps whole-stage code generation; names must not contain commas.
+    """
+    s = F.concat_ws(",", *[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for c, n in conds])
+    return F.when(s == "", F.array().cast("array<string>")).otherwise(F.split(s, ","))

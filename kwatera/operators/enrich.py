@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kwatera.functions.listing import dedupe_key, derive_unit_price, flag_incomplete
+from kwatera.functions.listing import dedupe_key, derive_unit_price, flag_incomplete, names_where
 from kwatera.functions.text import strip_html
 from kwatera.sources.offers import latest_per_key
 
@@ -33,7 +33,7 @@ def gap_candidates(records: DataFrame) -> DataFrame:
     cand = records.where(
         missing_facts(F.col("rooms"), F.col("area_m2"), F.col("floor")) & F.col("description").isNotNull()
     )
-    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in FACTS]))
+    missing = names_where([(F.col(c).isNull(), c) for c in FACTS])
     return cand.select("source_id", missing.alias("missing"))
 
 

@@ -97,7 +97,7 @@ def tag_intents(query_texts: DataFrame, listings: DataFrame) -> DataFrame:
     cheap = t.rlike(f"(?<![{_W}])(?:{'|'.join(CHEAP_WORDS)})(?![{_W}])")
     max_price = F.coalesce(explicit, F.when(cheap, price_ceiling(F.col("city"), offer_type)))
     positions = [F.when(F.locate(w, t) > 0, F.struct(F.locate(w, t).alias("p"), F.lit(w).alias("w"))) for w in FEATURE_WORDS]
-    feature = F.array_min(F.array_compact(F.array(*positions)))["w"]
+    feature = F.array_min(F.array(*positions))["w"]  # array_min skips the NULLs of absent words
     out = q.select(
         "query_id", "trimmed", offer_type.alias("offer_type"), feature.alias("q"), "city",
         min_area.alias("min_area"), max_price.cast("bigint").alias("max_price"),
