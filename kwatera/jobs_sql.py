@@ -13,7 +13,6 @@ from kwatera.operators.normalize_sql import (
     WS_CLASS,
     dedupe_sql,
     fold_sql,
-    strip_html_sql,
 )
 
 # ---- dedupe and quality over the stored listings ---------------------------------------------
