@@ -698,3 +698,18 @@ FROM (
 PRICE_DROPS_SQL = f"""
 SELECT * FROM ({PRICE_CHANGES_SQL}) WHERE old_price IS NOT NULL AND new_price IS NOT NULL AND new_price < old_price
 """
+
+# Harvested items as landed documents (item JSON plus description, offerType and scrapedAt),
+# normalised with the same SQL as landed files, then upserted and flagged like a load.
+_HARVESTED_DOCS = f"""
+SELECT 'page-' || k.page_id || '-' || k.item_index AS path, k.fetched_at AS landed_at,
+       json_merge_patch(k.it, json_object('description', d.description, 'offerType', k.offer_type))::VARCHAR AS doc
+FROM ({_KEPT}) k LEFT JOIN ({_DETAIL}) d USING (offer_id)
+"""
+_HARVESTED_RECORDS = NORMALIZED_OFFERS_SQL.replace("FROM offer_files", f"FROM ({_HARVESTED_DOCS})")
+
+HARVEST_TO_LISTINGS_SQL = _upsert(
+    _HARVESTED_RECORDS,
+    "u.landed_at, u.source_id",
+    "coalesce(dedupe_hash IS NOT NULL AND id <> min(id) OVER (PARTITION BY dedupe_hash), false)",
+)

@@ -26,7 +26,7 @@ TABLE_JOBS = [
     "unbacked_results", "tag_intents", "intent_search", "extract_page_state", "explode_items", "land_new",
     "attach_detail", "harvest_summary", "harvest_offers", "quarantine_report", "cap_collected", "apply_gap_fill",
     "fill_conflicts", "ingest_offers", "enrich_summary", "gap_candidates", "upsert_listings", "build_listings",
-    "upsert_changes", "price_changes", "extract_facts", "fill_gaps_from_text", "price_drops", "invalid_requests",
+    "upsert_changes", "price_changes", "extract_facts", "fill_gaps_from_text", "price_drops", "invalid_requests", "harvest_to_listings",
 ]
 
 
