@@ -24,7 +24,9 @@ _KINDED = {
 }
 
 
-def offer_fields(docs: DataFrame, keep: list[str]) -> DataFrame:
+def offer_fields(
+    docs: DataFrame, keep: list[str], description_col: str | None = None, tag_col: str | None = None
+) -> DataFrame:
     """The consumed fields of parsed offer documents, each parsed by its own rule.
 
     Runs as a few narrow projections: first the JSON kind of every field,
@@ -32,7 +34,8 @@ def offer_fields(docs: DataFrame, keep: list[str]) -> DataFrame:
     evaluated more than once per row.
     """
     v = F.col("_v")
-    kinds = docs.select(*keep, "_v", *[J.kind(v, p).alias(k) for k, p in _KINDED.items()])
+    given = [c for c in (description_col, tag_col) if c]
+    kinds = docs.select(*keep, *given, "_v", *[J.kind(v, p).alias(k) for k, p in _KINDED.items()])
     k = F.col
     locations = F.try_variant_get(v, "$.location.reverseGeocoding.locations", _LOCATIONS)
     street = J.string_at(v, "$.location.address.street.name", k("k_street"))
@@ -42,12 +45,13 @@ def offer_fields(docs: DataFrame, keep: list[str]) -> DataFrame:
     typed = kinds.select(
         *keep,
         J.long_at(v, "$.id").cast("string").alias("source_id"),
-        resolve_offer_type(J.string_at(v, "$.transaction", k("k_tx")), J.string_at(v, "$.offerType", k("k_tag"))).alias(
-            "offer_type"
-        ),
+        resolve_offer_type(
+            J.string_at(v, "$.transaction", k("k_tx")),
+            F.col(tag_col) if tag_col else J.string_at(v, "$.offerType", k("k_tag")),
+        ).alias("offer_type"),
         F.concat(F.lit(SOURCE_URL_PREFIX), slug).alias("source_url"),
         F.coalesce(trim_ws(J.text_at(v, "$.title")), F.lit("")).alias("title"),
-        J.string_at(v, "$.description", k("k_desc")).alias("_desc_html"),
+        (F.col(description_col) if description_col else J.string_at(v, "$.description", k("k_desc"))).alias("_desc_html"),
         money_at(v, "$.totalPrice.value", k("k_price")).alias("price"),
         money_at(v, "$.rentPrice.value", k("k_fee")).alias("monthly_fee"),
         money_at(v, "$.pricePerSquareMeter.value", k("k_unit")).alias("given_unit_price"),
@@ -81,10 +85,17 @@ NORMALIZED_OUT = [
 ]
 
 
-def normalize_documents(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Normalise parsed documents (a frame with the VARIANT ``_v``); ``keep`` columns ride along."""
+def normalize_documents(
+    docs: DataFrame, keep: list[str] | None = None, description_col: str | None = None, tag_col: str | None = None
+) -> DataFrame:
+    """Normalise parsed documents (a frame with the VARIANT ``_v``); ``keep`` columns ride along.
+
+    ``description_col`` / ``tag_col`` name columns that supply the HTML
+    description and the harvest tag when they are not inside the document
+    (a harvested result item plus its detail page).
+    """
     keep = keep or []
-    parsed = offer_fields(docs, keep).withColumn("source", F.lit(SOURCE)).withColumn(
+    parsed = offer_fields(docs, keep, description_col, tag_col).withColumn("source", F.lit(SOURCE)).withColumn(
         "summary_ai", F.lit(None).cast("string")
     )
     return finish_record(parsed).select(*keep, *NORMALIZED_OUT)

@@ -150,12 +150,10 @@ def harvest_to_listings(
 ) -> DataFrame:
     """Stored pages straight into the listings table: harvest (landed ids not skipped), normalise, upsert, flag."""
     h = harvested_items(search_pages, detail_pages, None)
-    docs = h.select(
-        "fetched_at",
-        raw_document(F.col("_item"), F.col("description"), F.col("offer_type"), F.col("fetched_at")).alias("doc"),
-    )
-    parsed = O.valid_documents(docs)
-    records = normalize_documents(parsed, keep=["fetched_at"]).checkpoint()
+    # Items were validated when exploded; they are normalised straight from their VARIANT,
+    # with the detail description and the page's tag supplied beside them.
+    items = h.select("fetched_at", F.col("_item").alias("_v"), F.col("description").alias("_desc"), F.col("offer_type").alias("_tag"))
+    records = normalize_documents(items, keep=["fetched_at"], description_col="_desc", tag_col="_tag").checkpoint()
     table = upsert(listings, records, load_time, ["fetched_at", "source_id"], with_raw_json=False)
     return flag_duplicates(table).select(*LISTING_COLUMNS)
 
