@@ -17,6 +17,8 @@ from kwatera.llm.words import chunks, hashed_words
 STEP = 32
 #: Items of fewer words are too short to tell a copy from chance and match nothing.
 LEAST_WORDS = 8
+#: Rows of a term matrix that tasks exchange together.
+_TERMS_A_ROW = 256
 
 
 @dataclass
@@ -79,13 +81,19 @@ def singular_vectors(rows: DataFrame, idf: np.ndarray, rank: int, passes: int =
                     row = n * idf[at]
                     row = row / max(np.linalg.norm(row), 1e-9)
                     total[at] += row[:, None] * (row @ basis[at])
-            used = np.flatnonzero(total.any(axis=1))
-            yield pd.DataFrame({"term": used, "part": [total[i].tolist() for i in used]})
+            starts = range(0, len(total), _TERMS_A_ROW)
+            yield pd.DataFrame({"start": starts, "part": [total[k : k + _TERMS_A_ROW].astype("<f4").tobytes() for k in starts]})
 
-        sums = rows.mapInPandas(multiply, "term long, part array<double>").select("term", F.posexplode("part"))
-        sums = sums.groupBy("term", "pos").agg(F.sum("col").alias("v")).toPandas()
+        def add(b: pd.DataFrame) -> pd.DataFrame:
+            part = np.sum([np.frombuffer(p, "<f4") for p in b["part"]], axis=0, dtype=np.float32)
+            return pd.DataFrame({"start": b["start"].iloc[:1], "part": [part.tobytes()]})
+
+        sums = rows.mapInPandas(multiply, "start long, part binary").groupBy("start").applyInPandas(add, "start long, part binary")
         basis = np.zeros_like(basis)
-        basis[sums.term, sums.pos] = sums.v
+        for r in sums.toLocalIterator():
+            part = np.frombuffer(r["part"], "<f4").reshape(-1, basis.shape[1])
+            basis[r["start"] : r["start"] + len(part)] = part
+        shared.unpersist()
     return np.linalg.qr(basis)[0]
 
 
