@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,24 +62,50 @@ def dart_minhash(elements: np.ndarray, weights: np.ndarray | None = None, size:
             low, high = high, 2 * high
 
 
+def _sketch(coordinates: np.ndarray) -> np.ndarray:
+    """Four bits of each coordinate, sixteen coordinates in a long."""
+    bits = np.zeros(-(-len(coordinates) // 16) * 16, np.uint64)
+    bits[: len(coordinates)] = coordinates >> np.uint64(60)
+    return np.bitwise_or.reduce(bits.reshape(-1, 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4)), axis=1).view(np.int64)
+
+
+def _may_be_alike(similarity: float) -> Column:
+    """Whether ``sketch`` and ``other_sketch`` differ in no more coordinates than near copies do.
+
+    The bound lies over five standard deviations beyond what a pair of just
+    ``similarity`` is expected to differ in.
+    """
+    size = BANDS * ROWS
+    most = size * (1 - similarity) + 5.2 * (size * similarity * (1 - similarity)) ** 0.5
+    differ = F.lit(0)
+    for k in range(-(-size // 16)):
+        x = F.get("sketch", F.lit(k)).bitwiseXOR(F.get("other_sketch", F.lit(k)))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x1111111111111111))
+        differ = differ + F.bit_count(x)
+    return differ <= most
+
+
 def signatures(texts: DataFrame, text: str, words: int) -> DataFrame:
-    """``texts`` with ``bands`` (array of hashes, null for texts without words) and ``runs`` (their sorted word-run hashes)."""
+    """``texts`` with ``bands`` (hashes, null for texts without words), ``sketch`` (a few bits of the signature) and ``runs`` (their sorted word-run hashes)."""
     kept = [f for f in texts.schema if f.name != text]
-    schema = T.StructType([*kept, T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("runs", T.BinaryType())])
+    schema = T.StructType([*kept, T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("sketch", T.ArrayType(T.LongType())), T.StructField("runs", T.BinaryType())])
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         powers = mix(np.arange(ROWS)) | np.uint64(1)
         names = mix(np.arange(BANDS))
         for b in batches:
-            bands, runs = [], []
+            bands, sketches, runs = [], [], []
             for _, part in chunks(b[text]):
                 hashes, offsets = hashed_words(part)
                 for i in range(len(part)):
                     own = np.unique(shingles(hashes[offsets[i] : offsets[i + 1]], words))
+                    coordinates = dart_minhash(own) if len(own) else None
                     with np.errstate(over="ignore"):
-                        bands.append(mix((dart_minhash(own).reshape(BANDS, ROWS) * powers).sum(1) + names).view(np.int64) if len(own) else None)
+                        bands.append(None if coordinates is None else mix((coordinates.reshape(BANDS, ROWS) * powers).sum(1) + names).view(np.int64))
+                    sketches.append(None if coordinates is None else _sketch(coordinates))
                     runs.append(np.unique((own >> np.uint64(32)).astype(np.uint32)).tobytes())
-            yield b.drop(columns=text).assign(bands=bands, runs=runs)
+            yield b.drop(columns=text).assign(bands=bands, sketch=sketches, runs=runs)
 
     return texts.mapInPandas(sign, schema)
 
@@ -103,7 +129,7 @@ def near_duplicate_groups(texts: DataFrame, id_col: str, text: str, words: int =
     null and empty ones each among themselves, always share a group.
 
     Equal texts stand for each other from the start.  Texts with a common band
-    are compared with one leader of the band, then with a random one, and what
+    are compared with one leader of the band, then with the text most like it, and what
     is still apart after that with every text of the other groups there, so
     that no link is lost and a band full of copies costs a row for each.
     Rows with null ids, which have no group, are left out.
@@ -118,24 +144,24 @@ def near_duplicate_groups(texts: DataFrame, id_col: str, text: str, words: int =
     firsts = stage.write(firsts, "firsts")
     single = signed.join(firsts.select(F.col("first").alias("id"), "copy"), ["id", "copy"]).dropDuplicates(["id"])
 
-    rows = single.where("bands is not null").select("id", "size", F.explode("bands").alias("band"))
+    rows = single.where("bands is not null").select("id", "size", "sketch", F.explode("bands").alias("band"))
     several = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     rows = stage.write(rows.join(several, "band"), "bands")
     runs = signed.select("id", "runs").where("runs is not null")
     compare = F.pandas_udf(_similarity, T.DoubleType())
 
-    def linked(pairs: DataFrame, name: str) -> DataFrame:
+    def compared(pairs: DataFrame, name: str) -> DataFrame:
         pairs = stage.write(pairs.distinct(), f"{name}-pairs")
         wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
         own = stage.write(runs.join(wanted, "id", "left_semi").dropDuplicates(["id"]), f"{name}-runs")
         near = (
             pairs.join(own.select(F.col("id").alias("a"), F.col("runs").alias("x")), "a")
             .join(own.select(F.col("id").alias("b"), F.col("runs").alias("y")), "b")
-            .where(compare("x", "y") >= similarity)
+            .select("a", "b", compare("x", "y").alias("alike"))
         )
-        links = stage.write(near.select("a", "b"), f"{name}-links")
+        near = stage.write(near, f"{name}-alike")
         stage.drop(f"{name}-runs")
-        return links
+        return near
 
     def apart(links: DataFrame, name: str) -> DataFrame:
         """The bands that still hold several groups, each row with its group."""
@@ -146,16 +172,21 @@ def near_duplicate_groups(texts: DataFrame, id_col: str, text: str, words: int =
 
     close = F.least("size", "other_size") >= similarity * F.greatest("size", "other_size") - 8
     leaders = rows.groupBy("band").agg(F.min(F.struct("id", "size")).alias("l")).select("band", "l.id", "l.size").toDF("band", "b", "other_size")
-    links = linked(rows.join(leaders, "band").where(close & (F.col("id") != F.col("b"))).select(F.col("id").alias("a"), "b"), "first")
+    first = compared(rows.join(leaders, "band").where(close & (F.col("id") != F.col("b"))).select(F.col("id").alias("a"), "b"), "first")
+    linked = F.col("alike") >= similarity
+    links = first.where(linked).select("a", "b")
     left = apart(links, "first")
-    drawn = left.groupBy("band").agg(F.min(F.struct(F.xxhash64("id", "band"), "id", "size", "root")).alias("l"))
-    drawn = drawn.select("band", "l.id", "l.size", "l.root").toDF("band", "b", "other_size", "other_root")
-    more = left.join(drawn, "band").where(close & (F.col("root") != F.col("other_root"))).select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
-    links = links.unionByName(linked(more, "second"))
+    # of many edits of one text, that text is the most like any of them
+    centre = left.join(leaders, "band").join(first.withColumnRenamed("a", "id"), ["id", "b"]).groupBy("band")
+    centre = centre.agg(F.max(F.struct("alike", "id", "size", "root")).alias("l")).select("band", "l.id", "l.size", "l.root")
+    centre = centre.toDF("band", "b", "other_size", "other_root")
+    apart_pair = F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")
+    more = left.join(centre, "band").where(close & (F.col("root") != F.col("other_root"))).select(*apart_pair)
+    links = links.unionByName(compared(more, "second").where(linked).select("a", "b"))
     left = apart(links, "second")
-    other = left.select("band", F.col("id").alias("b"), F.col("size").alias("other_size"), F.col("root").alias("other_root"))
-    rest = left.join(other, "band").where((F.col("root") < F.col("other_root")) & close).select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
-    links = links.unionByName(linked(rest, "third"))
+    other = left.select("band", F.col("id").alias("b"), F.col("size").alias("other_size"), F.col("root").alias("other_root"), F.col("sketch").alias("other_sketch"))
+    rest = left.join(other, "band").where((F.col("root") < F.col("other_root")) & close & _may_be_alike(similarity)).select(*apart_pair)
+    links = links.unionByName(compared(rest, "third").where(linked).select("a", "b"))
 
     roots = connected(links, stage, "all").withColumnRenamed("node", "first")
     groups = firsts.join(roots, "first", "left").withColumn("root", F.coalesce("root", "first"))
