@@ -69,6 +69,8 @@ class WordTokenizer:
         odd[1:] |= (data[:-1] == 195) & (data[1:] == 151)  # nor is the multiplication sign
         foreign = set(np.searchsorted(text_ends, np.flatnonzero(odd), side="right").tolist())
         foreign |= {i for i, t in enumerate(texts) if "<|" in t}
+        for i in foreign:
+            kind[text_ends[i] - len(blobs[i]) - 1 : text_ends[i]] = _SPACE
         new = np.diff(kind, prepend=_SPACE) != 0
         new |= kind == _DIGIT
         self._split_contractions(data, kind, new)
