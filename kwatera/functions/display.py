@@ -103,6 +103,12 @@ def page_count(total: Column, size: int) -> Column:
 FEATURES_PL = ["balkon", "taras", "ogród", "garaż", "winda", "piwnica", "klimatyzacja"]
 
 
+def _offers(text: Column, feature: str) -> Column:
+    """Whether a lower-case description names a feature as a word (any ending) that it does not deny each time."""
+    denied = F.regexp_replace(text, rf"(?U)\b(bez|brak|brakuje|nie ma|nie posiada)\s+(\w+\s+)?{feature}\w*", " ")
+    return denied.rlike(rf"(?U)\b{feature}")
+
+
 def summary_sentences() -> Column:
     """One or two factual Polish sentences from a listing's known facts and the features its text names.
 
@@ -123,8 +129,8 @@ def summary_sentences() -> Column:
     ))
     area = F.when(F.col("area_m2") > 0, F.concat(F.lit("powierzchnia "), shortest_decimal(F.col("area_m2")), F.lit(" m²")))
     text = F.lower(F.coalesce(F.col("description"), F.lit("")))
-    feats = F.array_compact(F.array(*[F.when(text.contains(f), F.lit(f)) for f in FEATURES_PL]))
+    feats = F.array_compact(F.array(*[F.when(_offers(text, f), F.lit(f)) for f in FEATURES_PL]))
     feat = F.when(F.size(feats) > 0, F.concat(F.lit("atuty: "), F.array_join(feats, ", ")))
     second = joined([area, floor, price, feat], ", ")
-    second = F.when(second.isNotNull(), F.concat(F.upper(F.substring(second, 1, 1)), F.substring(second, 2, 10_000), F.lit(".")))
+    second = F.when(second.isNotNull(), F.concat(F.upper(F.substring(second, 1, 1)), F.substr(second, F.lit(2)), F.lit(".")))
     return F.concat_ws(" ", first, second)

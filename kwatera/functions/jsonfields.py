@@ -14,14 +14,22 @@ from pyspark.sql import functions as F
 _INT_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def parse_document(doc: Column) -> Column:
-    """VARIANT of a text that is exactly one JSON object, else NULL.
+def parse_whole(text: Column) -> Column:
+    """VARIANT of a text that is exactly one JSON value, else NULL.
 
-    ``try_parse_json`` tolerates trailing text after the first value, so the
-    text must also start with '{' and end with '}' (JSON white space aside).
+    ``try_parse_json`` ignores what follows the first value.  The text is
+    therefore parsed as the first of two array elements, the second being the
+    text's own hash: trailing text breaks the array or moves the hash.
     """
-    whole_object = doc.rlike(r"^[ \t\n\r]*\{") & doc.rlike(r"\}[ \t\n\r]*$")
-    return F.when(whole_object, F.try_parse_json(doc))
+    mark = F.xxhash64(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = (F.try_variant_get(both, "$[1]", "bigint") == mark) & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
+
+
+def parse_document(doc: Column) -> Column:
+    """VARIANT of a text that is exactly one JSON object, else NULL."""
+    return F.when(doc.rlike(r"^[ \t\n\r]*\{"), parse_whole(doc))
 
 
 def field(v: Column, path: str) -> Column:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kwatera.functions.parse import money_at
-from kwatera.operators.ranking import rank_within
 from kwatera.sources.offers import valid_documents
 
 
@@ -20,14 +19,11 @@ def landed_prices(offer_files: DataFrame) -> DataFrame:
 def consecutive_changes(prices: DataFrame) -> DataFrame:
     """Each landing whose price differs (NULL-safe) from the offer's previous landing.
 
-    Landings are numbered per offer with ``rank_within`` and joined to their
-    predecessor on (offer_id, number): a unique key, so an offer landed very
-    many times is spread over the join like any other.
+    An offer is landed at most once a harvest, so its landings fit one task.
     """
-    ranked = rank_within(prices, ["offer_id"], [F.col("landed_at"), F.col("path")], "_k")
-    prev = ranked.select("offer_id", (F.col("_k") + 1).alias("_k"), F.col("price").alias("old_price"))
-    j = ranked.join(prev, ["offer_id", "_k"])
-    return j.where(~F.col("price").eqNullSafe(F.col("old_price"))).select(
+    by_landing = Window.partitionBy("offer_id").orderBy("landed_at", "path")
+    j = prices.withColumn("old_price", F.lag("price").over(by_landing)).withColumn("_k", F.row_number().over(by_landing))
+    return j.where((F.col("_k") > 1) & ~F.col("price").eqNullSafe(F.col("old_price"))).select(
         "offer_id", "path", "landed_at", "old_price", F.col("price").alias("new_price")
     )
 

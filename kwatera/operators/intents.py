@@ -29,7 +29,6 @@ CHEAP_WORDS = ["tanie", "tanio", "tania", "tani", "niedrogie", "cheap"]
 FEATURE_WORDS = ["balkon", "garaz", "ogrod", "taras", "winda", "piwnica", "komorka", "klimatyzacja"]
 
 MAX_QUERY_CHARS = 300
-MAX_CITY_WORDS = 5
 _W = r"\p{L}\p{N}"
 
 
@@ -54,28 +53,24 @@ def known_cities(listings: DataFrame) -> DataFrame:
 
 
 def _city_mentions(queries: DataFrame, cities: DataFrame) -> DataFrame:
-    """Per query: the known city starting earliest in the text as whole words (longest on ties)."""
+    """Per query: the known city starting earliest in the text as whole words (longest on ties).
+
+    Each word of a query meets the cities that begin with it; the whole city
+    name must then follow, whatever its length and punctuation, and must not
+    end inside a word.
+    """
     pieces = F.regexp_extract_all(F.col("t"), F.lit(f"[{_W}]+|[^{_W}]+"), 0)
     p = queries.select("query_id", pieces.alias("pieces"))
-    p = p.select("query_id", "pieces", F.posexplode("pieces").alias("pos", "piece")).where(
-        F.col("piece").rlike(f"^[{_W}]")
-    )
-    grams = F.transform(
-        F.sequence(F.lit(1), F.lit(MAX_CITY_WORDS)),
-        lambda k: F.struct(
-            k.alias("k"),
-            F.array_join(F.slice(F.col("pieces"), F.col("pos") + 1, 2 * k - 1), "").alias("gram"),
-            (F.size(F.slice(F.col("pieces"), F.col("pos") + 1, 2 * k - 1)) == 2 * k - 1).alias("whole"),
-        ),
-    )
-    g = p.select("query_id", "pos", F.explode(grams).alias("g")).where("g.whole").select(
-        "query_id", "pos", F.col("g.gram").alias("city_key")
-    )
-    hits = g.join(cities, "city_key")
-    best = hits.groupBy("query_id").agg(
+    p = p.select("query_id", "pieces", F.posexplode("pieces").alias("pos", "first_word"))
+    p = p.where(F.col("first_word").rlike(f"^[{_W}]"))
+    p = p.select("query_id", "pos", "first_word", F.array_join(F.slice("pieces", F.col("pos") + 1, F.size("pieces")), "").alias("rest"))
+    named = cities.select("city_key", F.regexp_extract("city_key", f"[{_W}]+", 0).alias("first_word"))
+    named = named.where(F.col("city_key").startswith(F.col("first_word")) & (F.col("first_word") != ""))
+    after = F.substr(F.col("rest"), F.char_length("city_key"), F.lit(2))  # the city's last character and the next
+    hits = p.join(named, "first_word").where(F.col("rest").startswith(F.col("city_key")) & ~after.rlike(f"^[{_W}]{{2}}"))
+    return hits.groupBy("query_id").agg(
         F.min_by("city_key", F.struct(F.col("pos"), -F.char_length("city_key"))).alias("city")
     )
-    return best
 
 
 def tag_intents(query_texts: DataFrame, listings: DataFrame) -> DataFrame:

@@ -97,7 +97,7 @@ def _trigrams(col: str):
 def fuzzy_cities(query_texts: DataFrame, listings: DataFrame, min_similarity: float = 0.45) -> DataFrame:
     """Per query, the known city most similar (character trigrams) to one of its words, with the score."""
     words = query_texts.select("query_id", F.explode(F.split(fold(F.col("text")), r"[^\p{L}\p{N}]+")).alias("word"))
-    words = words.where(F.char_length("word") >= 4).distinct()
+    words = words.where("word <> ''").distinct()
     wt = words.select("query_id", "word", _trigrams("word").alias("tg"))
     ct = known_cities(listings).select("city_key", _trigrams("city_key").alias("ctg"))
     wx = wt.select("query_id", "word", F.size("tg").alias("nw"), F.explode("tg").alias("g"))

@@ -41,6 +41,7 @@ def rank_within(
         .withColumn("_part", F.shiftright(F.col("_mid"), 33))
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
         .drop("_mid")
+        .checkpoint()  # read twice below; a second evaluation could cut the ranges elsewhere
     )
     seg = r.groupBy("_part", *group_cols).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

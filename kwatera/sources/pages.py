@@ -15,17 +15,6 @@ STATE_SCRIPT = r'(?s)<script id="__NEXT_DATA__"[^>]*>(.*?)</script>'
 ITEMS_PATH = "$.props.pageProps.data.searchAds.items"
 
 
-def parses_as_json(text: Column) -> Column:
-    """The text is one JSON value (objects and arrays must also close at the end)."""
-    head = F.regexp_extract(text, r"^[ \t\n\r]*(.)", 1)
-    closes = (
-        F.when(head == "{", text.rlike(r"\}[ \t\n\r]*$"))
-        .when(head == "[", text.rlike(r"\][ \t\n\r]*$"))
-        .otherwise(F.lit(True))
-    )
-    return F.coalesce(F.try_parse_json(text).isNotNull() & closes, F.lit(False))
-
-
 def with_page_state(pages: DataFrame, html: str = "html") -> DataFrame:
     """``pages`` plus ok, reason, body_chars and the parsed state ``_state``.
 
@@ -35,15 +24,7 @@ def with_page_state(pages: DataFrame, html: str = "html") -> DataFrame:
     h = F.col(html)
     d = pages.withColumn("_has", h.rlike(STATE_SCRIPT))
     d = d.withColumn("_body", F.when(F.col("_has"), F.regexp_extract(h, STATE_SCRIPT, 1)))
-    head = F.regexp_extract(F.col("_body"), r"^[ \t\n\r]*(.)", 1)
-    closes = (
-        F.when(head == "{", F.col("_body").rlike(r"\}[ \t\n\r]*$"))
-        .when(head == "[", F.col("_body").rlike(r"\][ \t\n\r]*$"))
-        .otherwise(F.lit(True))
-    )
-    d = d.withColumn("_parsed", F.try_parse_json(F.col("_body"))).withColumn("_closes", closes)
-    ok = F.coalesce(F.col("_parsed").isNotNull() & F.col("_closes"), F.lit(False))
-    d = d.withColumn("ok", ok)
+    d = d.withColumn("_parsed", J.parse_whole(F.col("_body"))).withColumn("ok", F.col("_parsed").isNotNull())
     reason = (
         F.when(h.isNull(), F.lit("no_html"))
         .when(~h.contains('<script id="__NEXT_DATA__"'), F.lit("no_script"))
