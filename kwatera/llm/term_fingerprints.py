@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,29 +46,30 @@ def fingerprint(text: Column, words: Column) -> Column:
     the text has none in the lexicon and is 0 otherwise.  Word order, repeats,
     case and punctuation do not count; null is like an empty text.
     """
-    codes = F.sort_array(term_codes(text))
     word = lambda c: F.get(words, F.shiftright(c, 6).cast("int"))
-    known = F.filter(codes, lambda c: F.call_function("getbit", word(c), c.bitwiseAND(F.lit(63)).cast("int")) == 1)
+    in_band = lambda c: F.call_function("getbit", word(c), c.bitwiseAND(F.lit(63)).cast("int")) == 1
     short = lambda a: (F.pmod(F.xxhash64(a), F.lit(65535)) + 1).cast("int")
 
     def of_scale(known: Column, scale: int) -> Column:
         # a second hash, so that the subset does not follow from the bits of the bitmap's order
-        subset = lambda c: F.pmod(F.xxhash64(c, F.lit(scale)), F.lit(scale))
-        drawn = F.filter(known, lambda c: subset(c) < SUBSETS)
-        tagged = F.transform(drawn, lambda c: F.struct(subset(c).alias("s"), c.alias("c")))
+        tagged = F.transform(known, lambda c: F.struct(F.pmod(F.xxhash64(c, F.lit(scale)), F.lit(scale)).alias("s"), c.alias("c")))
+        drawn = F.filter(tagged, lambda t: t["s"] < SUBSETS)
 
-        def one(j: Column) -> Column:
-            own = F.filter(tagged, lambda t: t["s"] == j)
+        def hashed(own: Column) -> Column:
             return F.when(F.size(own) == 0, 0).otherwise(short(own))
 
-        return F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), one)
+        return _let(drawn, lambda d: F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda j: _let(F.filter(d, lambda t: t["s"] == j), hashed)))
+
+    def of_terms(codes: Column, known: Column) -> Column:
+        alone = F.when(F.size(known) == 0, short(codes)).otherwise(0)
+        return F.concat(*[of_scale(known, s) for s in SCALES], F.array(alone))
+
+    return _let(F.sort_array(term_codes(text)), lambda codes: _let(F.filter(codes, in_band), lambda known: of_terms(codes, known)))
+
 
-    # transform over a one-element array binds the terms once for all scales
-    both = F.transform(F.array(F.struct(codes.alias("all"), known.alias("known"))), lambda b: F.concat(
-        *[of_scale(b["known"], s) for s in SCALES],
-        F.array(F.when(F.size(b["known"]) == 0, short(b["all"])).otherwise(0)),
-    ))
-    return F.get(both, F.lit(0))
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), lambda v: use(v)), F.lit(0))
 
 
 def likeness(a: Column, b: Column) -> Column:
