@@ -16,11 +16,12 @@ from pyspark.sql import types as T
 KINDS = ("email", "ip", "card", "phone")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: Starts only where a run of digits starts: the matches are the same, and a very long number is read once.
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Tokens that can be part of personal data: those with a digit or an at sign.
-_TOKEN = re.compile(r"[^\s,;:<>\"'=()\[\]]*[0-9@][^\s,;:<>\"'=()\[\]]*")
+_TOKEN = re.compile(r"(?<![^\s,;:<>\"'=()\[\]])[^\s,;:<>\"'=()\[\]0-9@]*+[0-9@][^\s,;:<>\"'=()\[\]]*+")
 
 Span = tuple[int, int, str]
 

@@ -133,14 +133,23 @@ def test_benchmark_passages_are_found_and_clean_texts_left(spark):
 
 def test_personal_data_patterns_and_repeated_tokens():
     # made-up contact data
-    text = "a b.c@x.example.org, 10.0.0.256 10.0.0.1 4111 1111 1111 1111 +48 (22) 555-01-99 +1 2"
+    text = "a b.c@x.example.org, 10.0.0.256 10.0.0.1, card 4111 1111 1111 1111, +48 (22) 555-01-99 +1 2"
     found = personal_data.pattern_spans(text)
-    assert [(text[a:b], k) for a, b, k in found] == [("b.c@x.example.org", "email"), ("10.0.0.1", "ip"), ("4111 1111 1111 1111", "card"), ("+48 (22) 555-01-99", "phone")] or found
+    assert [(text[a:b], k) for a, b, k in found] == [("b.c@x.example.org", "email"), ("10.0.0.1", "ip"), ("4111 1111 1111 1111", "card"), ("+48 (22) 555-01-99", "phone")]
     model = personal_data.fit_field([personal_data.token_graph(text, found)] * 5)
     base, spans = personal_data.all_spans(text, model)
     assert set(base) <= set(spans) and personal_data.all_spans("", model) == ([], [])
 
 
+def test_personal_data_in_texts_without_breaks():
+    # made-up: a quadratic search would take hours on these
+    for run in ("1" * 1_000_000, "x" * 1_000_000):
+        text = f"{run} b.c@x.example.org"
+        found = personal_data.pattern_spans(text)
+        assert [s[2] for s in found] == ["email"]
+        assert len(personal_data.token_graph(text, found).spans) == 1 + (run[0] == "1")
+
+
 def test_quality_of_unseen_texts(spark):
     good = [(i, _prose(i, 80), None, None) for i in range(120)]
     bad = [(i, "BUY!! $$$ " * 40, None, None) for i in range(120, 150)]
