@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kwatera.llm import decontamination, language, near_duplicates, packing, personal_data, quality, repeated_passages, shards, term_fingerprints, warc
+from kwatera.llm.components import connected
 from kwatera.llm.jobs import tokenizer_file
-from kwatera.llm.scratch import shared_folder
+from kwatera.llm.scratch import Stage, shared_folder
 from kwatera.llm.tokens import WordTokenizer
 
 DOCS = "doc_id long, text string, lang string, score string"
@@ -75,6 +76,26 @@ def test_packing_uses_every_token_once(spark):
     assert got.groupby("sequence_id").length.sum().max() <= 256
 
 
+def test_components_of_chains_hubs_and_random_edges(spark):
+    rnd = random.Random(4)
+    chain, hub = [(i, i + 1) for i in range(300)], [(1000, 1001 + i) for i in range(300)]
+    edges = [*chain, *hub, *[(2000 + rnd.randrange(400), 2000 + rnd.randrange(400)) for _ in range(250)], (5, 5), (1, 0)]
+    root = {n: n for e in edges if e[0] != e[1] for n in e}
+    for _ in root:
+        before = dict(root)
+        for a, b in edges:
+            if a in root and b in root:
+                root[a] = root[b] = min(root[a], root[b])
+        if root == before:
+            break
+    for parts in (1, 16):
+        stage = Stage(spark)
+        rows = stage.write(spark.createDataFrame(edges, "a long, b long").repartition(parts), "given")
+        got = {r.node: r.root for r in connected(rows, stage, "c").collect()}
+        assert got.keys() == root.keys()
+        assert len(set(got.values())) == len(set(root.values())) == len({(got[n], root[n]) for n in root})
+
+
 def test_near_duplicates_join_copies_only(spark):
     docs, _ = _docs(spark)
     got = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(docs, "doc_id", "text").collect()}
