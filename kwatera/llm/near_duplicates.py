@@ -121,6 +121,28 @@ def _similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="float64")
 
 
+def _unpacked(runs: pd.Series) -> pd.Series:
+    return runs.map(lambda r: np.frombuffer(r, np.int32))
+
+
+def runs_of_one(texts: DataFrame) -> DataFrame:
+    """``id`` and ``alone``: how many ``runs`` of a text no other one of ``texts`` has; texts without such runs have no row."""
+    unpack = F.pandas_udf(_unpacked, T.ArrayType(T.IntegerType()))
+    holders = texts.select("id", F.explode(unpack("runs")).alias("run")).groupBy("run").agg(F.count("*").alias("n"), F.min("id").alias("id"))
+    return holders.where("n = 1").groupBy("id").agg(F.count("*").alias("alone"))
+
+
+def _can_reach(similarity: float) -> Column:
+    """Whether two texts can be near copies by their numbers of runs, ``size`` bytes of four each, and of runs ``alone``.
+
+    They differ at least in the runs that only one text has, and in as many of
+    the others as one text has more of them than the other.
+    """
+    size, other = F.col("size") / 4, F.col("other_size") / 4
+    differ = F.col("alone") + F.col("other_alone") + F.abs(size - F.col("alone") - other + F.col("other_alone"))
+    return differ <= (1 - similarity) / (1 + similarity) * (size + other) + 1e-6
+
+
 def near_duplicate_groups(texts: DataFrame, id_col: str, text: str, words: int = 5, similarity: float = 0.8) -> DataFrame:
     """``id_col`` and ``group_id``: the smallest id among the documents that a chain of near copies joins.
 
@@ -129,9 +151,11 @@ def near_duplicate_groups(texts: DataFrame, id_col: str, text: str, words: int =
     null and empty ones each among themselves, always share a group.
 
     Equal texts stand for each other from the start.  Texts with a common band
-    are compared with one leader of the band, then with the text most like it, and what
-    is still apart after that with every text of the other groups there, so
-    that no link is lost and a band full of copies costs a row for each.
+    are compared with one leader of the band, then with the text there that has
+    the smallest share of runs of its own.  What is still apart after that is
+    compared with the texts of the other groups there that it can be alike to
+    by the number of such runs, so that no link is lost and a band full of
+    copies costs a row for each.
     Rows with null ids, which have no group, are left out.
     """
     stage = Stage(texts.sparkSession)
@@ -176,16 +200,19 @@ def near_duplicate_groups(texts: DataFrame, id_col: str, text: str, words: int =
     linked = F.col("alike") >= similarity
     links = first.where(linked).select("a", "b")
     left = apart(links, "first")
-    # of many edits of one text, that text is the most like any of them
-    centre = left.join(leaders, "band").join(first.withColumnRenamed("a", "id"), ["id", "b"]).groupBy("band")
-    centre = centre.agg(F.max(F.struct("alike", "id", "size", "root")).alias("l")).select("band", "l.id", "l.size", "l.root")
-    centre = centre.toDF("band", "b", "other_size", "other_root")
+    alone = runs_of_one(runs.join(left.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
+    alone = stage.write(alone, "alone")
+    # of many edits of one text, that text has the fewest runs of its own
+    left = left.join(alone, "id", "left").fillna(0, ["alone"])
+    centre = left.groupBy("band").agg(F.min(F.struct((F.col("alone") / F.col("size")).alias("share"), "id", "size", "root")).alias("l"))
+    centre = centre.select("band", "l.id", "l.size", "l.root").toDF("band", "b", "other_size", "other_root")
     apart_pair = F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")
     more = left.join(centre, "band").where(close & (F.col("root") != F.col("other_root"))).select(*apart_pair)
     links = links.unionByName(compared(more, "second").where(linked).select("a", "b"))
     left = apart(links, "second")
-    other = left.select("band", F.col("id").alias("b"), F.col("size").alias("other_size"), F.col("root").alias("other_root"), F.col("sketch").alias("other_sketch"))
-    rest = left.join(other, "band").where((F.col("root") < F.col("other_root")) & close & _may_be_alike(similarity)).select(*apart_pair)
+    left = left.join(alone, "id", "left").fillna(0, ["alone"])
+    other = left.select("band", *[F.col(c).alias(n) for c, n in (("id", "b"), ("size", "other_size"), ("root", "other_root"), ("sketch", "other_sketch"), ("alone", "other_alone"))])
+    rest = left.join(other, "band").where((F.col("root") < F.col("other_root")) & _can_reach(similarity) & _may_be_alike(similarity)).select(*apart_pair)
     links = links.unionByName(compared(rest, "third").where(linked).select("a", "b"))
 
     roots = connected(links, stage, "all").withColumnRenamed("node", "first")
