@@ -68,14 +68,10 @@ def harvest_summary(search_pages: DataFrame, detail_pages: DataFrame, offer_file
 
 
 def kept_items(search_pages: DataFrame) -> DataFrame:
-    """Per (page offer type, item id) the item from the most recently fetched page; sale wins over rent."""
-    items = explode_items(search_pages, keep_item=True)
-    latest = O.latest_per_key(
-        items, ["offer_type", "offer_id"], [F.col("fetched_at").desc(), F.col("page_id").desc(), F.col("item_index")]
-    )
-    sale_ids = latest.where(F.col("offer_type") == "sale").select("offer_id")
-    rent_only = latest.where(F.col("offer_type") == "rent").join(sale_ids, "offer_id", "left_anti")
-    return latest.where(F.col("offer_type") == "sale").unionByName(rent_only)
+    """Per item id the item from the most recently fetched page; sale pages win over rent pages."""
+    items = explode_items(search_pages, keep_item=True).where(F.col("offer_type").isin("sale", "rent"))
+    order = [F.col("offer_type").desc(), F.col("fetched_at").desc(), F.col("page_id").desc(), F.col("item_index")]
+    return O.latest_per_key(items, ["offer_id"], order)
 
 
 def harvested_items(search_pages: DataFrame, detail_pages: DataFrame, skip_landed: DataFrame | None) -> DataFrame:
@@ -120,6 +116,14 @@ def landing_rows(harvested: DataFrame, landed_at: datetime | Column) -> DataFram
     return harvested.select(path.alias("path"), "doc", t.cast("timestamp").alias("landed_at"))
 
 
+def unusable_pages(search_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
+    """Pages of both kinds without usable state: source_table, id, reason and the HTML as evidence."""
+    search, detail = quarantined_pages(search_pages), quarantined_pages(detail_pages)
+    return search.select(F.lit("search_pages").alias("source_table"), F.col("page_id").alias("id"), "reason", "html").unionByName(
+        detail.select(F.lit("detail_pages").alias("source_table"), F.col("fetch_id").alias("id"), "reason", "html")
+    )
+
+
 def run_harvest(
     search_pages: DataFrame,
     detail_pages: DataFrame,
@@ -129,14 +133,7 @@ def run_harvest(
     landed_at: datetime,
 ) -> DataFrame:
     """Quarantine unusable pages, then append one landed document per new offer to the landing table."""
-    q = quarantined_pages(search_pages).select(
-        F.lit("search_pages").alias("source_table"), F.col("page_id").alias("id"), "reason", "html"
-    ).unionByName(
-        quarantined_pages(detail_pages).select(
-            F.lit("detail_pages").alias("source_table"), F.col("fetch_id").alias("id"), "reason", "html"
-        )
-    )
-    q.write.mode("append").parquet(quarantine_path)
+    unusable_pages(search_pages, detail_pages).write.mode("append").parquet(quarantine_path)
     new_docs = landing_rows(harvest_offers(search_pages, detail_pages, offer_files, with_document=True), landed_at)
     new_docs.write.mode("append").parquet(landing_table)
     return new_docs
@@ -158,6 +155,23 @@ def harvest_to_listings(
     return flag_duplicates(table).select(*LISTING_COLUMNS)
 
 
+def run_harvest_to_listings(
+    search_pages: DataFrame,
+    detail_pages: DataFrame,
+    listings: DataFrame,
+    table: str,
+    quarantine_path: str,
+    load_time: datetime = DEFAULT_LOAD_TIME,
+) -> DataFrame:
+    """Write the listings table that the stored pages lead to, and the unusable pages; returns the table as written.
+
+    ``table`` must be another folder than the one ``listings`` is read from.
+    """
+    unusable_pages(search_pages, detail_pages).write.mode("overwrite").parquet(quarantine_path)
+    harvest_to_listings(search_pages, detail_pages, listings, load_time).write.mode("overwrite").parquet(table)
+    return listings.sparkSession.read.parquet(table)
+
+
 def sample_pages(search_pages: DataFrame, n: int = 8, seed: int = 42) -> DataFrame:
     """Per harvest run, min(n, candidates) distinct result pages (page_no >= 2) drawn uniformly.
 

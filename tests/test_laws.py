@@ -63,8 +63,8 @@ def _brute(listings, searches):
 def test_match_records_equals_one_search_at_a_time(spark):
     listings, searches = _listings(spark), _searches(spark)
     want = _brute(listings, searches)
-    for rows_per_task in (1_000_000, 3):  # the second forces salting of every hot key
-        got = {(r.search_id, r.id) for r in match_records(searches, listings, "search_id", rows_per_task).collect()}
+    for pairs_per_task in (1_000_000, 3):  # the second forces salting of every hot key
+        got = {(r.search_id, r.id) for r in match_records(searches, listings, "search_id", pairs_per_task).collect()}
         assert got == want
 
 
