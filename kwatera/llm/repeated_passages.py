@@ -75,8 +75,9 @@ class Block:
         np.add.at(inside, self.ends[long] - WINDOW + 1, -1)
         self.starts = np.flatnonzero(np.cumsum(inside[:-1])[: len(whole)])
         low = low[self.starts]
-        # neighbouring windows mostly share their smallest hash
-        self.turns = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]])) if len(low) else np.zeros(0, np.int64)
+        # neighbouring windows mostly share their smallest hash; where starts leap, another document begins
+        turns = (low[1:] != low[:-1]) | (np.diff(self.starts) > 1)
+        self.turns = np.flatnonzero(np.concatenate([[True], turns])) if len(low) else np.zeros(0, np.int64)
         self.low, self.whole = low[self.turns], whole
 
     def lowest(self) -> np.ndarray:

@@ -111,16 +111,33 @@ def test_weighted_signatures_estimate_weighted_similarity():
     assert abs((x == y).mean() - np.minimum(a, b).sum() / np.maximum(a, b).sum()) < 0.05
 
 
-def test_repeats_equal_brute_force_across_blocks(spark):
-    docs, texts = _docs(spark)
-    got = {r.doc_id: bytes(r.kept) for r in repeated_passages.remove_repeats(docs, "doc_id", "text", block_bytes=1500, bucket_bytes=5000).collect()}
+def _without_repeats(texts):
     seen = set()
-    for i, text in enumerate(texts):
+    for text in texts:
         data = (text or "").encode()
         windows = [data[k : k + 50] for k in range(len(data) - 49)]
         gone = {k + j for k, w in enumerate(windows) if w in seen for j in range(50)}
         seen.update(windows)
-        assert got[i] == bytes(c for k, c in enumerate(data) if k not in gone), i
+        yield bytes(c for k, c in enumerate(data) if k not in gone)
+
+
+def test_repeats_equal_brute_force_across_blocks(spark):
+    docs, texts = _docs(spark)
+    got = {r.doc_id: bytes(r.kept) for r in repeated_passages.remove_repeats(docs, "doc_id", "text", block_bytes=1500, bucket_bytes=5000).collect()}
+    for i, kept in enumerate(_without_repeats(texts)):
+        assert got[i] == kept, i
+
+
+def test_repeats_of_neighbouring_texts_equal_brute_force(spark):
+    rnd = random.Random(8)
+    # made-up: each text follows its copy, or starts with what ends the one before
+    pairs = [[_prose(n * 100 + k, 30)[:n]] * 2 for n in range(50, 77) for k in range(3)]
+    pairs += [["ab" * 40] * 2, ["x" * 300] * 2, ["-=" * 25] * 2]
+    pairs += [[_prose(k, 20) + end, end + _prose(k + 50, 20)] for k in range(9) for end in [_prose(900 + k, 30)[: rnd.randrange(50, 70)]]]
+    texts = [t for p in pairs for t in p]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)
+    got = {r.doc_id: bytes(r.kept) for r in repeated_passages.remove_repeats(docs, "doc_id", "text").collect()}
+    assert got == {i: kept for i, kept in enumerate(_without_repeats(texts))}
 
 
 def test_languages_of_unseen_texts(spark):
