@@ -1,4 +1,4 @@
-"""Documents that contain benchmark passages, also reworded ones, found through latent semantic retrieval."""
+"""Documents that contain benchmark passages, found through shared word runs and, reworded ones too, latent semantic retrieval."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kwatera.llm.words import chunks, hashed_words
+from kwatera.llm.words import chunks, hashed_words, shingles
 
 #: Documents are compared in passages of two steps, one step apart.
 STEP = 32
@@ -31,6 +31,23 @@ class LatentIndex:
     terms: np.ndarray  # sorted hashes
     term_vectors: np.ndarray  # idf times right singular vectors, one row for each term
     items: np.ndarray  # unit vectors
+    runs: np.ndarray  # sorted hashes of word runs
+    run_items: np.ndarray  # the item of each run
+
+
+def rare_runs(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of runs of ``LEAST_WORDS`` words, and the item of each.
+
+    Every item has those of its runs that the fewest items share, so wording
+    that many items have in common does not bring up all of them.
+    """
+    own = [np.unique(shingles(w, LEAST_WORDS)) for w in words]
+    runs, item = np.concatenate(own), np.repeat(np.arange(len(own)), [len(r) for r in own])
+    _, at, n = np.unique(runs, return_inverse=True, return_counts=True)
+    fewest = np.minimum.reduceat(n[at], np.flatnonzero(np.diff(item, prepend=-1)))
+    kept = n[at] == fewest[item]
+    order = np.argsort(runs[kept], kind="stable")
+    return runs[kept][order], item[kept][order]
 
 
 def term_document_counts(texts: DataFrame, text: str, terms: np.ndarray) -> np.ndarray:
@@ -115,7 +132,7 @@ def build_index(texts: DataFrame, text: str, items: DataFrame, item_id: str, pas
     weighted = (idf[:, None] * vectors).astype(np.float32)
     latent = np.stack([weighted[np.searchsorted(terms, w)].sum(0) for w in words])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    return LatentIndex(found["id"].to_numpy()[kept], words, answers, terms, weighted, latent)
+    return LatentIndex(found["id"].to_numpy()[kept], words, answers, terms, weighted, latent, *rare_runs(words))
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
@@ -147,7 +164,9 @@ def find_passages(
     """``id_col``, ``item_id``, ``cosine`` and ``overlap``: a row for each text and benchmark item that it contains.
 
     Every text is cut into overlapping passages.  Items whose latent vector has
-    at least ``cosine`` with a passage are candidates; of a candidate, the
+    at least ``cosine`` with a passage are candidates, and so are those that
+    share a rare run of words with it, which every verbatim copy does; the
+    ``cosine`` of these can be lower.  Of a candidate, the
     longest common subsequence with the words around the passage must cover
     ``overlap`` of its words.  If ``answer`` names a column, a reworded item
     (under 0.9) counts only where all words of its answer stand there too.
@@ -200,7 +219,9 @@ def _search(index: LatentIndex, texts: list[str], cosine: float, overlap: float)
     passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
     near = passages @ index.items.T
     best: dict[tuple[int, int], tuple[float, float]] = {}
-    for s, i in zip(*np.nonzero(near >= cosine), strict=True):
+    candidates = near >= cosine
+    candidates[_shared_runs(index, words, place, step_start)] = True
+    for s, i in zip(*np.nonzero(candidates), strict=True):
         doc, own = owner[s], index.words[i]
         low = max(offsets[doc], step_start[s] - len(own))
         around = words[low : min(offsets[doc + 1], step_start[s] + 2 * STEP + len(own))]
@@ -210,3 +231,16 @@ def _search(index: LatentIndex, texts: list[str], cosine: float, overlap: float)
         best[doc, i] = max(best.get((doc, i), (0.0, 0.0)), (share, float(near[s, i])))
     for (doc, i), (share, close) in best.items():
         yield int(doc), int(i), close, share
+
+
+def _shared_runs(index: LatentIndex, words: np.ndarray, place: np.ndarray, step_start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Passages and items that have a rare run in common."""
+    known = np.concatenate([[0], np.cumsum(place < len(index.terms))])
+    starts = np.flatnonzero(known[LEAST_WORDS:] - known[:-LEAST_WORDS] == LEAST_WORDS)
+    if not len(starts):
+        return starts, starts
+    runs = shingles(words, LEAST_WORDS)[starts]
+    low, high = np.searchsorted(index.runs, runs), np.searchsorted(index.runs, runs, side="right")
+    n = high - low
+    at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+    return np.repeat(np.searchsorted(step_start, starts, side="right") - 1, n), index.run_items[at]

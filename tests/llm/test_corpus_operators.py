@@ -169,6 +169,14 @@ def test_benchmark_passages_are_found_and_clean_texts_left(spark):
     assert {(r.doc_id, r.item_id) for r in got} == {(0, 7), (1, 7)}
 
 
+def test_verbatim_copies_are_found_without_latent_likeness(spark):
+    items = [_prose(3000 + i, 8 + i % 7) for i in range(60)] + ["which of these words is the right answer " + _prose(i, 1) for i in range(20)]
+    docs = spark.createDataFrame([(i, f"{_prose(i, 20 + i)} {t} {_prose(i + 500, 40)}", None, None) for i, t in enumerate(items)], DOCS)
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = decontamination.find_passages(docs, "doc_id", "text", table, "item_id", "text", cosine=1.1).collect()
+    assert {(i, i) for i in range(len(items))} <= {(r.doc_id, r.item_id) for r in got if r.overlap == 1}
+
+
 def test_personal_data_patterns_and_repeated_tokens():
     # made-up contact data
     text = "a b.c@x.example.org, 10.0.0.256 10.0.0.1, card 4111 1111 1111 1111, +48 (22) 555-01-99 +1 2"
