@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -76,6 +77,22 @@ def test_packing_uses_every_token_once(spark):
     assert got.groupby("sequence_id").length.sum().max() <= 256
 
 
+def test_long_texts_are_matched_by_all_their_tokens(spark):
+    # the subject fills the full window of the long text, and only filler is left after it
+    subject, filler = _prose(1, 25), "one two three four"
+    plain = Tokenizer.from_file(tokenizer_file())
+    ids = lambda t: [*plain.encode(t, add_special_tokens=False).ids, 1]
+    long = " ".join([subject] * 3)
+    texts = [f"{long} {filler}", *[f"{_prose(50 + i, 25)} {filler}" for i in range(20)], subject]
+    given = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
+    rows = packing.token_rows(given, tokenizer_file(), 1, len(ids(long)) - 1)
+    counts = packing.document_counts(rows)
+    assert {i: n for i, n in enumerate(counts.tolist()) if n} == Counter(i for t in texts for i in set(ids(t)))
+    idf = np.log(len(texts) / np.maximum(counts, 1))
+    index = packing.LexicalIndex([packing.term_counts(r.rest, r.ahead) for r in rows.orderBy("row").collect()], idf)
+    assert index.neighbours(0, np.arange(len(texts)) > 0)[0] == 21
+
+
 def test_components_of_chains_hubs_and_random_edges(spark):
     rnd = random.Random(4)
     chain, hub = [(i, i + 1) for i in range(300)], [(1000, 1001 + i) for i in range(300)]
