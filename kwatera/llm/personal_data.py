@@ -23,6 +23,9 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Tokens that can be part of personal data: those with a digit or an at sign.
 _TOKEN = re.compile(r"(?<![^\s,;:<>\"'=()\[\]])[^\s,;:<>\"'=()\[\]0-9@]*+[0-9@][^\s,;:<>\"'=()\[\]]*+")
 
+#: Features of each token.
+FEATURES = 10
+
 Span = tuple[int, int, str]
 
 
@@ -99,7 +102,7 @@ def token_graph(text: str, base: list[Span]) -> TokenGraph:
                 last[name].append(i)
     near = [(i, i + 1) for i in range(len(spans) - 1) if spans[i + 1][0] - spans[i][1] <= 2]
     pairs = lambda p: np.array(sorted(p), np.int64).reshape(-1, 2)
-    return TokenGraph(spans, np.array(rows, float).reshape(len(spans), -1), labels, pairs(near), pairs(skip))
+    return TokenGraph(spans, np.array(rows, float).reshape(len(spans), FEATURES), labels, pairs(near), pairs(skip))
 
 
 @dataclass
@@ -121,9 +124,8 @@ def fit_field(graphs: list[TokenGraph], steps: int = 300, rate: float = 0.5) ->
                 np.add.at(to, (pairs[:, a], g.labels[pairs[:, b]]), 1)
         x.append(g.features), y.append(g.labels), near.append(around[0]), far.append(around[1])
         base += n
-    width = 10
     if not base:
-        return FieldModel(np.zeros((width, k)), np.zeros((k, k)), np.zeros((k, k)))
+        return FieldModel(np.zeros((FEATURES, k)), np.zeros((k, k)), np.zeros((k, k)))
     x, y, near, far = np.concatenate(x), np.concatenate(y), np.concatenate(near), np.concatenate(far)
     m = FieldModel(np.zeros((x.shape[1], k)), np.zeros((k, k)), 0.5 * np.eye(k))
     for _ in range(steps):
@@ -170,9 +172,9 @@ def token_beliefs(g: TokenGraph, m: FieldModel, rounds: int = 10) -> np.ndarray:
 def all_spans(text: str, model: FieldModel, least: float = 0.8) -> tuple[list[Span], list[Span]]:
     """The pattern matches of a text, and these with the further tokens whose label has a chance of ``least``."""
     base = pattern_spans(text)
-    if not base:
-        return base, base  # nothing to carry over
     graph = token_graph(text, base)
+    if not graph.spans:
+        return base, base  # nothing to label
     chance = token_beliefs(graph, model)
     more = []
     for (start, end), p, observed in zip(graph.spans, chance, graph.labels, strict=True):

@@ -204,6 +204,16 @@ def test_personal_data_patterns_and_repeated_tokens():
     assert set(base) <= set(spans) and personal_data.all_spans("", model) == ([], [])
 
 
+def test_personal_data_without_a_pattern_match():
+    # made-up contact data
+    texts = [f"write to user{i}.x@host{i}.example.org or to 10.0.0.{i}, room {i}, since {1990 + i}" for i in range(30)]
+    model = personal_data.fit_field([personal_data.token_graph(t, personal_data.pattern_spans(t)) for t in texts])
+    alone = "write to jan@firma today"
+    for text in (alone, f"{alone} or see the long list of hosts, among them 10.0.0.1"):
+        assert (9, 18, "email") in personal_data.all_spans(text, model)[1]
+    assert personal_data.all_spans("no such token", model) == ([], [])
+
+
 def test_personal_data_in_texts_without_breaks():
     # made-up: a quadratic search would take hours on these
     for run in ("1" * 1_000_000, "x" * 1_000_000):
