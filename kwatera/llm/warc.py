@@ -8,6 +8,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+_VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 
 
 def payload_digest(payload: bytes) -> str:
@@ -96,6 +98,50 @@ def _member(data: bytes, at: int) -> tuple[bytes, int]:
     return b"".join(out), pos - len(unpack.unused_data)
 
 
+def _before_damage(data: bytes, at: int) -> bytes:
+    """What can be unpacked of the damaged member at ``at``."""
+    unpack, out = zlib.decompressobj(31), []
+    for pos in range(at, len(data), 65536):
+        piece, before = data[pos : pos + 65536], unpack.copy()
+        try:
+            out.append(unpack.decompress(piece))
+        except zlib.error:
+            with suppress(zlib.error):  # byte by byte, to get all up to the damage
+                for k in range(len(piece)):
+                    out.append(before.decompress(piece[k : k + 1]))
+            break
+    return b"".join(out)
+
+
+def _packed_end(data: bytes, at: int, size: int) -> int:
+    """Where the first ``size`` unpacked bytes of the member at ``at`` end; the last one is left, as damage may follow it."""
+    unpack, size = zlib.decompressobj(31), size - 1
+    while size > 0:
+        piece = data[at : at + 65536]
+        size -= len(unpack.decompress(piece, size))
+        at += len(piece) - len(unpack.unconsumed_tail)
+    return at
+
+
+def _records(content: bytes) -> tuple[list[Found], int]:
+    """Valid records of an unpacked member with the gaps before and between them, and the end of the last record."""
+    found, end, at, reason = [], 0, 0, ""
+    while at < len(content):
+        try:
+            record, after = _record(content, at)
+        except ValueError as e:
+            reason = reason or str(e)
+            following = _VERSION.search(content, at + 1)
+            at = following.start() if following else len(content)
+            continue
+        if reason:
+            found.append(Found(end, at - end, reason))
+        found.append(record)
+        at = end = after
+        reason = ""
+    return found, end
+
+
 def _record(data: bytes, at: int) -> tuple[Found, int]:
     """The uncompressed record at ``at`` and its end; raises ValueError if any check fails."""
     stop = data.find(b"\r\n\r\n", at)
@@ -125,22 +171,33 @@ def salvage(data: bytes) -> Iterator[Found]:
     """All valid records of an archive, compressed or not, and the gaps between them.
 
     Where a member or record fails a check, the search goes on at the next
-    member or version line behind its start, until one passes.
+    member or version line behind its start, until one passes.  Of a member
+    with several records, those that pass are kept, also if the member is cut
+    off or damaged.  Records and gaps within a member have its place in the
+    archive; of a damaged one, it reaches to the end of the last valid record.
     """
     at, gap, reason = 0, None, ""
     while at < len(data):
+        why = ""
         try:
             if data.startswith(b"\x1f\x8b", at):
-                content, end = _member(data, at)
-                found, pos = [], 0
-                while pos < len(content):
-                    record, pos = _record(content, pos)
-                    record.offset, record.length = at, end - at
-                    found.append(record)
+                try:
+                    content, end = _member(data, at)
+                except (ValueError, zlib.error) as e:
+                    content, end, why = _before_damage(data, at), 0, str(e)
+                found, last = _records(content)
+                if not found and (content or why):
+                    raise ValueError(why or "no valid record")
+                if why:
+                    end = _packed_end(data, at, last)
+                elif last < len(content):
+                    found.append(Found(0, 0, "no valid record at the end"))
+                for f in found:
+                    f.offset, f.length = at, end - at
             else:
                 record, end = _record(data, at)
                 found = [record]
-        except (ValueError, zlib.error) as e:
+        except ValueError as e:
             if gap is None:
                 gap, reason = at, str(e)
             following = _START.search(data, at + 1)
@@ -151,6 +208,10 @@ def salvage(data: bytes) -> Iterator[Found]:
             gap = None
         yield from found
         at = end
+        if why and at < len(data):  # what follows the last valid record of a damaged member
+            gap, reason = at, why
+            following = _START.search(data, at)
+            at = following.start() if following else len(data)
     if gap is not None:
         yield Found(gap, len(data) - gap, reason)
 

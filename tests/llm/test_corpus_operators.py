@@ -58,6 +58,24 @@ def test_archives_round_trip_and_salvage(spark):
         assert sum(f.length for f in found) == len(data) and sum(f.reason is not None for f in found) == 2
 
 
+def test_archives_compressed_as_a_whole_are_salvaged():
+    import gzip
+
+    # made-up records, deliberately damaged below
+    records = [warc.record_bytes(i, "u", random.Random(i).randbytes(40_000), None) for i in range(8)]
+    numbers = lambda data: [f.headers["warc-record-id"][-2] for f in warc.salvage(data) if f.reason is None]
+    spoilt = bytearray(records[3])
+    spoilt[-100] ^= 1
+    one_bad = gzip.compress(b"".join([*records[:3], spoilt, *records[4:]]))
+    assert numbers(one_bad) == list("0124567") and sum(f.reason is not None for f in warc.salvage(one_bad)) == 1
+    whole = gzip.compress(b"".join(records[:7]))
+    last = gzip.compress(records[7])
+    assert numbers(whole[:-100] + last) == list("0123457")
+    assert numbers(whole[:-8] + b"damaged!" + last) == list("01234567")
+    found = list(warc.salvage(whole[:-100]))
+    assert found[-1].reason and found[-1].offset + found[-1].length == len(whole) - 100
+
+
 def test_tokens_equal_those_of_the_library(spark):
     texts = ["It's the dog's — 12 a.m.!", "'sun ''s x're", "Éà ñ ß × ÷ Straße", "İstanbul Ω 漢字", "", "a b <|endoftext|>", "don't, we'll I'd  90% (x)"]
     plain = Tokenizer.from_file(tokenizer_file())
