@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,15 +109,15 @@ def count_runs(texts: DataFrame, text: str, language: str) -> DataFrame:
     return rows.mapInPandas(count, "language string, run long, n long").groupBy("language", "run").agg(F.sum("n").alias("n"))
 
 
-def fit_language_models(texts: DataFrame, text: str, language: str, most_runs: int = 400_000) -> LanguageModels | None:
+def fit_language_models(texts: DataFrame, text: str, language: str) -> LanguageModels | None:
     """Models of all languages in the column ``language``, from the counts over every text.
 
-    A model keeps the ``most_runs`` most frequent runs of its language, which
-    bounds what every task holds.  None without any labelled letters.
+    A model keeps all runs of its language, also those seen once or twice, from
+    which the discounts come.  Driver and tasks hold the models whole, so their
+    memory must grow with the number of different runs.  None without any
+    labelled letters.
     """
-    counts = count_runs(texts, text, language)
-    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("n"), "run"))
-    found = counts.withColumn("rank", rank).where(F.col("rank") <= most_runs).select("language", "run", "n").toPandas()
+    found = count_runs(texts, text, language).toPandas()
     if found.empty:
         return None
     languages = sorted(found.language.unique())

@@ -185,6 +185,15 @@ def test_languages_of_unseen_texts(spark):
     assert language.identify_language(new, "text", models).where("lang_pred <> lang or score not between 0 and 1").count() == 0
 
 
+def test_language_models_keep_rare_runs(spark):
+    # made-up text of a language with many characters
+    rnd = random.Random(3)
+    texts = ["".join(chr(0x4E00 + rnd.randrange(5000)) for _ in range(45_000)) for _ in range(10)]
+    docs = spark.createDataFrame([(i, t, "many", None) for i, t in enumerate(texts)], DOCS)
+    models = language.fit_language_models(docs, "text", "lang")
+    assert len(models.runs[-1]) == len(np.unique(language.character_runs(texts)[0])) > 400_000
+
+
 def test_fingerprints_ignore_order_and_tell_texts_apart(spark):
     docs, texts = _docs(spark)
     words = term_fingerprints.lexicon(docs, "text", 0.0, 1.0)
