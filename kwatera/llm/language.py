@@ -178,14 +178,18 @@ def cross_entropies(texts: list[str], models: LanguageModels) -> np.ndarray:
 
 
 def calibrate(models: LanguageModels, texts: DataFrame, text: str, language: str, sample: int = 4000, rejected: float = 0.002) -> LanguageModels:
-    """Set the scale of the score and the highest accepted cross-entropy from at most ``sample`` labelled texts.
+    """Set the scale of the score and the highest accepted cross-entropy from about ``sample`` labelled texts.
 
+    The texts are drawn at random, as many of each language where it has so many.
     A language accepts all but the share ``rejected`` of its own texts.
     """
-    rows = texts.where(F.col(language).isNotNull() & F.col(text).isNotNull()).select(language, text).limit(sample).toPandas()
-    found = cross_entropies(rows[text].tolist(), models)
+    known = texts.select(F.col(language).cast("string").alias("language"), F.col(text).alias("text")).where("language is not null and text is not null")
+    held = known.groupBy("language").agg(F.count("*").alias("held"))
+    share = max(sample / len(models.languages), 20)
+    rows = known.join(F.broadcast(held), "language").where(F.rand(7) * F.col("held") < share).select("language", "text").toPandas()
+    found = cross_entropies(rows.text.tolist(), models)
     has_letters = ~np.isnan(found[:, 0])
-    found, names = found[has_letters], rows[language][has_letters].to_numpy()
+    found, names = found[has_letters], rows.language[has_letters].to_numpy()
     truth = np.searchsorted(models.languages, names)
     best = (np.inf, 1.0)
     for scale in (1, 2, 4, 8, 16, 32, 64):

@@ -194,6 +194,13 @@ def test_language_models_keep_rare_runs(spark):
     assert len(models.runs[-1]) == len(np.unique(language.character_runs(texts)[0])) > 400_000
 
 
+def test_every_language_is_calibrated(spark):
+    words = {"aa": "hund und katze", "bb": "perro y gato"}
+    docs = spark.createDataFrame([(i, words[lang], lang, None) for lang in words for i in range(100)], DOCS).coalesce(1)
+    models = language.calibrate(language.fit_language_models(docs, "text", "lang"), docs, "text", "lang", sample=40)
+    assert np.isfinite(models.limits).all()
+
+
 def test_fingerprints_ignore_order_and_tell_texts_apart(spark):
     docs, texts = _docs(spark)
     words = term_fingerprints.lexicon(docs, "text", 0.0, 1.0)
