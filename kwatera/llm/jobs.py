@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kwatera.llm import (
+    credentials,
     decontamination,
     language,
+    manifest,
     near_duplicates,
     packing,
     personal_data,
     quality,
+    ranked_search,
     repeated_passages,
     shards,
     term_fingerprints,
@@ -37,6 +41,13 @@ def held_out(id_col: str) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 4 == 2, F.lit(False))
 
 
+def _span_columns(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Per document the number of pattern matches of each kind, their digest, and all spans as text."""
+    joined = lambda c: F.array_join(F.transform(c, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *[count(kind) for kind in kinds], F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 40 shards of near-equal bytes, copies of a text next to each other."""
     text = F.coalesce("text", F.lit(""))
@@ -104,10 +115,7 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts and digest of the pattern matches, and all spans."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     found = personal_data.find_personal_data(docs, "text", personal_data.fit_on_texts(docs, "doc_id", "text"))
-    joined = lambda c: F.array_join(F.transform(c, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    counts = [count(kind) for kind in personal_data.KINDS]
-    return found.select("doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+    return _span_columns(found, personal_data.KINDS)
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,3 +147,34 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages that an earlier one has."""
     found = repeated_passages.remove_repeats(_table(spark, folder, "documents"), "doc_id", "text")
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def search_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best, ranked over all documents."""
+    docs, items = _table(spark, folder, "documents"), _table(spark, folder, "benchmark")
+    return ranked_search.search_ranked(docs, "doc_id", "text", items, "item_id", "text")
+
+
+def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle proof for every document, and whether it still holds for stored copies of which some lost their line breaks."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = _table(spark, folder, "documents").select(*columns)
+    damaged = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    text = F.when(damaged, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.withColumn("leaf", manifest.record_hash(columns)).withColumn("text", text)
+    leaves = leaves.select("doc_id", "source", "leaf", manifest.record_hash(columns).alias("found_leaf"))
+    proven = manifest.merkle_manifest(leaves, "source", "doc_id", "leaf")
+    return proven.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(manifest.siblings(F.col("proof")), 256).alias("proof_sha256"),
+        manifest.fold_proof(F.col("found_leaf"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def find_credentials(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts and digest of the pattern matches, and all spans."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return _span_columns(credentials.find_credentials(docs, "text"), ["assign", "access", "hex"])
