@@ -8,6 +8,8 @@ VARIANT and each field's JSON kind is read with ``schema_of_variant``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,8 +25,17 @@ def parse_whole(text: Column) -> Column:
     """
     mark = F.xxhash64(text)
     both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
-    whole = (F.try_variant_get(both, "$[1]", "bigint") == mark) & F.try_variant_get(both, "$[2]", "variant").isNull()
-    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
+
+    def first_of_two(v: Column) -> Column:
+        whole = (F.try_variant_get(v, "$[1]", "bigint") == mark) & F.try_variant_get(v, "$[2]", "variant").isNull()
+        return F.when(whole, F.try_variant_get(v, "$[0]", "variant"))
+
+    return bound(both, first_of_two)
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def parse_document(doc: Column) -> Column:

@@ -23,16 +23,20 @@ from kwatera.functions.text import with_plain_text
 from kwatera.operators import dedupe as DD
 from kwatera.operators import digest as DG
 from kwatera.operators import enrich as E
+from kwatera.operators import history as HI
 from kwatera.operators import intents as I
 from kwatera.operators import match as M
 from kwatera.operators import quality as Q
+from kwatera.operators import relevance as RV
 from kwatera.operators import requests as R
 from kwatera.operators import search as S
 from kwatera.operators.normalize import latest_normalized, normalize_offers as normalize_offers_op
+from kwatera.operators.normalize import unparsed_values as unparsed
 from kwatera.plans import harvest as H
 from kwatera.plans import load as L
+from kwatera.plans import publish as PB
 from kwatera.schemas import LISTING_COLUMNS, NORMALIZED_COLUMNS
-from kwatera.session import configure
+from kwatera.session import configure, run_dir
 from kwatera.sources import offers as O
 from kwatera.sources import pages as P
 from kwatera.sources.tables import read_table
@@ -195,6 +199,18 @@ def price_changes(spark, d):
     return changes(_t(spark, d, "offer_files"))
 
 
+def offer_versions(spark, d):
+    return HI.offer_versions(_t(spark, d, "offer_files"))
+
+
+def repost_groups(spark, d):
+    return DD.repost_groups(_t(spark, d, "offer_files"))
+
+
+def unparsed_values(spark, d):
+    return unparsed(_t(spark, d, "offer_files"))
+
+
 # ---- listings table: dedupe and quality ----------------------------------------------------
 
 def flag_duplicates(spark, d):
@@ -310,12 +326,24 @@ def fact_line(spark, d):
     return _t(spark, d, "listings").select("id", D.fact_line().alias("facts"))
 
 
+def publish_search_table(spark, d):
+    return PB.publish_search_table(_t(spark, d, "listings"), run_dir(spark, "published"))
+
+
 # ---- saved searches, requests, free text ---------------------------------------------------
 
 def match_searches(spark, d):
     return M.match_searches(_t(spark, d, "saved_searches"), _t(spark, d, "listings"))
 
 
+def rank_unknowns_last(spark, d):
+    return M.rank_unknowns_last(_t(spark, d, "saved_searches"), _t(spark, d, "listings"))
+
+
+def relevance_search(spark, d):
+    return RV.relevance_search(_t(spark, d, "query_texts"), _t(spark, d, "listings"))
+
+
 def search_success(spark, d):
     return DG.search_success(_t(spark, d, "saved_searches"), _t(spark, d, "listings"))
 
@@ -345,6 +373,10 @@ def answer_requests(spark, d):
     return R.answer_requests(R.validate_requests(_t(spark, d, "search_requests")), _t(spark, d, "listings"))
 
 
+def deep_page_requests(spark, d):
+    return R.answer_after_cursor(R.validate_cursor_requests(_t(spark, d, "cursor_requests")), _t(spark, d, "listings"))
+
+
 def unbacked_results(spark, d):
     listings = _t(spark, d, "listings")
     results = R.answer_requests(R.validate_requests(_t(spark, d, "search_requests")), listings)
@@ -381,6 +413,10 @@ def harvest_to_listings(spark, d):
     return H.harvest_to_listings(_t(spark, d, "search_pages"), _t(spark, d, "detail_pages"), _t(spark, d, "listings"))
 
 
+def balanced_harvest(spark, d):
+    return H.balanced_harvest(_t(spark, d, "search_pages"), _t(spark, d, "detail_pages"), _t(spark, d, "offer_files"), SAMPLE_SEED)
+
+
 def sample_pages(spark, d):
     return H.sample_pages(_t(spark, d, "search_pages"), 8, SAMPLE_SEED)
 
@@ -403,8 +439,6 @@ def near_duplicate_descriptions(spark, d):
 
 
 def snapshot_roundtrip(spark, d):
-    from kwatera.session import run_dir
-
     rows = L.ingest_offers(_t(spark, d, "offer_files"), _t(spark, d, "model_notes")).select(*NORMALIZED_COLUMNS)
     path = f"{run_dir(spark, 'snapshot')}/snapshot"
     L.write_snapshot(rows, path)

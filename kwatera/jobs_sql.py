@@ -713,3 +713,110 @@ HARVEST_TO_LISTINGS_SQL = _upsert(
     "u.landed_at, u.source_id",
     "coalesce(dedupe_hash IS NOT NULL AND id <> min(id) OVER (PARTITION BY dedupe_hash), false)",
 )
+
+# ---- history of landed offers ------------------------------------------------------------------
+
+_VERSIONED = ", ".join(f"n.{c.strip()}" for c in NORMALIZED_COLS.split(",") if c.strip() != "source_id")
+OFFER_VERSIONS_SQL = f"""
+WITH landed AS (
+  SELECT *, ({NORMALIZED_COLS.replace('source_id, ', '')}) AS record FROM ({NORMALIZED_OFFERS_SQL})),
+marked AS (
+  SELECT *, row_number() OVER w AS nth, record IS DISTINCT FROM lag(record) OVER w OR row_number() OVER w = 1 AS is_new
+  FROM landed WINDOW w AS (PARTITION BY offer_id ORDER BY landed_at, path)),
+numbered AS (SELECT *, sum(is_new::INT) OVER (PARTITION BY offer_id ORDER BY nth) AS version FROM marked),
+runs AS (SELECT offer_id, version, min(nth) AS nth, min(landed_at) AS valid_from, count(*) AS files FROM numbered GROUP BY ALL)
+SELECT n.source_id, CAST(r.version AS INTEGER) AS version, r.valid_from,
+  lead(r.valid_from) OVER (PARTITION BY r.offer_id ORDER BY r.version) AS valid_to, r.files, {_VERSIONED}
+FROM runs r JOIN numbered n ON n.offer_id = r.offer_id AND n.nth = r.nth
+"""
+
+REPOST_GROUPS_SQL = f"""
+WITH RECURSIVE held AS (
+  SELECT DISTINCT offer_id, dedupe_hash FROM ({NORMALIZED_OFFERS_SQL}) WHERE NOT is_incomplete AND dedupe_hash IS NOT NULL),
+links AS (SELECT DISTINCT a.offer_id AS a, b.offer_id AS b FROM held a JOIN held b USING (dedupe_hash)),
+reached(a, b) AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b)
+SELECT a AS offer_id, min(b) AS group_id, count(*) AS members FROM reached GROUP BY a HAVING count(*) > 1
+"""
+
+_NUMBER_FIELDS = {
+    "rooms": "$.roomsNumber", "floor": "$.floorNumber", "price": "$.totalPrice.value", "monthly_fee": "$.rentPrice.value",
+    "area_m2": "$.areaInSquareMeters",
+}
+UNPARSED_VALUES_SQL = f"""
+WITH files AS (SELECT f.j, n.* FROM ({CHECKED_FILES_SQL}) f JOIN ({NORMALIZED_OFFERS_SQL}) n USING (path))
+SELECT field, raw_value, count(*) AS files, max(landed_at) AS last_landed_at FROM ({" UNION ALL ".join(
+    f"SELECT '{name}' AS field, json_extract_string(j, '{path}') AS raw_value, landed_at FROM files "
+    f"WHERE json_type(j, '{path}') = 'VARCHAR' AND {name} IS NULL" for name, path in _NUMBER_FIELDS.items())})
+GROUP BY ALL
+"""
+
+# ---- ranked answers of many searches -----------------------------------------------------------
+
+
+def _words(x: str) -> str:
+    return f"list_filter(regexp_extract_all({fold_sql(x)}, '[{_WORD}]+'), lambda w: length(w) >= 3)"
+
+
+_LISTING_TEXT = "coalesce(title, '') || ' ' || coalesce(description, '')"
+RELEVANCE_SEARCH_SQL = f"""
+WITH docs AS (SELECT id, {_words(_LISTING_TEXT)} AS words FROM listings WHERE NOT is_duplicate),
+size AS (SELECT count(*) AS n, avg(len(words)) AS mean FROM docs),
+entries AS (SELECT id, word, len(any_value(words)) AS l, count(*) AS f
+            FROM (SELECT id, words, unnest(words) AS word FROM docs) GROUP BY id, word),
+spread AS (SELECT word, count(*) AS held FROM entries GROUP BY word),
+asked AS (SELECT DISTINCT query_id, unnest({_words('text')}) AS word FROM query_texts),
+scored AS (
+  SELECT query_id, id, round(sum(ln(1 + (n - held + 0.5) / (held + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * l / mean))), 6) AS score
+  FROM asked JOIN entries USING (word) JOIN spread USING (word), size GROUP BY query_id, id)
+SELECT query_id, CAST(position AS INTEGER) AS position, id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, id DESC) AS position FROM scored)
+WHERE position <= 20
+"""
+
+_PASSES = " AND ".join(
+    f"({bound} IS NULL OR {column} IS NULL OR {column} {sign} {bound})"
+    for bound, column, sign in [
+        ("s.min_price", "l.price", ">="), ("s.max_price", "l.price", "<="), ("s.min_area", "l.area_m2", ">="),
+        ("s.max_area", "l.area_m2", "<="), ("s.rooms", "l.rooms", ">="),
+    ]
+)
+RANK_UNKNOWNS_LAST_SQL = f"""
+WITH found AS (
+  SELECT s.search_id, l.id, l.created_at,
+    (l.price IS NULL AND coalesce(s.min_price, s.max_price) IS NOT NULL)::INT + (l.rooms IS NULL AND s.rooms IS NOT NULL)::INT
+    + (l.area_m2 IS NULL AND coalesce(s.min_area, s.max_area) IS NOT NULL)::INT + (l.city IS NULL AND s.city IS NOT NULL)::INT AS unknowns
+  FROM saved_searches s JOIN listings l ON NOT l.is_duplicate AND l.offer_type = s.offer_type AND {_PASSES}
+   AND (s.city IS NULL OR l.city IS NULL OR {fold_sql('l.city')} = {fold_sql('s.city')})
+   AND (s.q IS NULL OR s.q = '' OR coalesce({fold_sql('l.title')} LIKE '%' || {fold_sql('s.q')} || '%', false)
+        OR coalesce({fold_sql('l.description')} LIKE '%' || {fold_sql('s.q')} || '%', false))
+  WHERE NOT coalesce(s.min_price > s.max_price, false) AND NOT coalesce(s.min_area > s.max_area, false))
+SELECT search_id, CAST(position AS INTEGER) AS position, id, unknowns, sure, total FROM (
+  SELECT *, row_number() OVER (PARTITION BY search_id ORDER BY unknowns, created_at DESC, id DESC) AS position,
+         count(*) FILTER (WHERE unknowns = 0) OVER (PARTITION BY search_id) AS sure, count(*) OVER (PARTITION BY search_id) AS total
+  FROM found) WHERE position <= 20
+"""
+
+_CURSOR_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}Z\|[0-9]{1,18}$"
+_CURSOR_TIME = "TRY_CAST(split_part(after, '|', 1) AS TIMESTAMPTZ)"
+_CURSOR_REQUESTS = f"""
+SELECT v.*, CASE WHEN {_set('c.after')} THEN {_CURSOR_TIME.replace('after', 'c.after')} END AS seen_at,
+       CASE WHEN {_set('c.after')} THEN CAST(split_part(c.after, '|', 2) AS BIGINT) END AS seen_id
+FROM ({VALIDATE_REQUESTS_SQL.replace('FROM search_requests', "FROM (SELECT *, '1' AS page FROM cursor_requests)")}) v
+JOIN (SELECT DISTINCT request_id, after FROM cursor_requests) c USING (request_id)
+WHERE v.valid AND (NOT {_set('c.after')} OR (regexp_matches(c.after, '{_CURSOR_RE}') AND {_CURSOR_TIME.replace('after', 'c.after')} IS NOT NULL))
+"""
+DEEP_PAGE_REQUESTS_SQL = f"""
+WITH valid AS MATERIALIZED ({_CURSOR_REQUESTS}),
+hits AS (SELECT request_id, id, created_at FROM ({_matches('SELECT * FROM valid', 'request_id')})),
+totals AS (SELECT v.request_id, count(h.id) AS total FROM valid v LEFT JOIN hits h USING (request_id) GROUP BY ALL),
+ahead AS (
+  SELECT h.*, v.page_size, row_number() OVER w AS k, count(*) OVER (PARTITION BY request_id) AS n
+  FROM hits h JOIN valid v USING (request_id)
+  WHERE v.seen_at IS NULL OR h.created_at < v.seen_at OR (h.created_at = v.seen_at AND h.id < v.seen_id)
+  WINDOW w AS (PARTITION BY request_id ORDER BY h.created_at DESC, h.id DESC)),
+page AS (
+  SELECT *, CASE WHEN n > page_size THEN first_value(strftime(created_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%fZ') || '|' || id)
+    OVER (PARTITION BY request_id ORDER BY k DESC) END AS next_after
+  FROM ahead WHERE k <= page_size)
+SELECT t.request_id, CAST(p.k AS INTEGER) AS position, p.id, t.total, p.next_after FROM totals t LEFT JOIN page p USING (request_id)
+"""

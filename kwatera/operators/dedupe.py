@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kwatera.functions.listing import dedupe_key
+from kwatera.operators.components import smallest_connected
+from kwatera.operators.normalize import normalize_offers
 
 
 def keepers(listings: DataFrame, key: str = "dedupe_hash") -> DataFrame:
@@ -67,3 +69,20 @@ def stale_duplicate_flags(listings: DataFrame) -> DataFrame:
     """Rows whose stored duplicate flag differs from a fresh recomputation over the stored hashes."""
     fresh = flag_duplicates(listings.select("id", "dedupe_hash", F.col("is_duplicate").alias("stored")), flag="recomputed")
     return fresh.where(~F.col("stored").eqNullSafe(F.col("recomputed"))).select("id", "stored", "recomputed")
+
+
+def repost_groups(offer_files: DataFrame) -> DataFrame:
+    """Offers that are the same flat posted again: offer_id, group_id (the smallest offer) and members.
+
+    Two offers belong together when any landing of one has the fuzzy hash of
+    any landing of the other, so a flat is followed through its price changes.
+    Every offer is linked to the smallest one of each of its hashes, not to all
+    of them.  Landings with missing price, area or city don't link.
+    """
+    landed = normalize_offers(offer_files).where(~F.col("is_incomplete") & F.col("dedupe_hash").isNotNull())
+    held = landed.select("offer_id", "dedupe_hash").distinct().checkpoint()
+    first = held.groupBy("dedupe_hash").agg(F.min("offer_id").alias("first"))
+    links = held.join(first, "dedupe_hash").select(F.col("offer_id").alias("a"), F.col("first").alias("b"))
+    found = smallest_connected(links)
+    members = found.groupBy("root").agg(F.count(F.lit(1)).alias("members"))
+    return found.join(members, "root").select(F.col("node").alias("offer_id"), F.col("root").alias("group_id"), "members")

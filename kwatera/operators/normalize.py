@@ -113,3 +113,25 @@ def latest_normalized(files: DataFrame) -> DataFrame:
     latest version moves compact records rather than whole documents.
     """
     return latest_per_key(normalize_offers(files), ["offer_id"], [F.col("landed_at").desc(), F.col("path").desc()])
+
+
+def unparsed_values(files: DataFrame) -> DataFrame:
+    """Texts that offers hold in a number field and that no rule can read: what to teach the parsers next.
+
+    One row per field and text, with the number of files and the latest landing.
+    All fields are read in one pass over the documents.
+    """
+    v = F.col("_v")
+    read = {
+        "rooms": ("$.roomsNumber", rooms_at(v, "$.roomsNumber")),
+        "floor": ("$.floorNumber", floor_at(v, "$.floorNumber")),
+        "price": ("$.totalPrice.value", money_at(v, "$.totalPrice.value")),
+        "monthly_fee": ("$.rentPrice.value", money_at(v, "$.rentPrice.value")),
+        "area_m2": ("$.areaInSquareMeters", F.lit(None)),  # only numbers count as an area
+    }
+    lost = [
+        F.struct(F.lit(name).alias("field"), F.when(value.isNull(), J.string_at(v, path)).alias("raw_value"))
+        for name, (path, value) in read.items()
+    ]
+    rows = valid_documents(files).select("landed_at", F.inline(F.array(*lost))).where(F.col("raw_value").isNotNull())
+    return rows.groupBy("field", "raw_value").agg(F.count(F.lit(1)).alias("files"), F.max("landed_at").alias("last_landed_at"))

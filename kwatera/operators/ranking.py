@@ -63,3 +63,21 @@ def top_per_group(df: DataFrame, group_cols: list[str], order_cols: list[Column
     """
     w = Window.partitionBy(*group_cols).orderBy(*_sort_exprs(order_cols))
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def salted_join(probe: DataFrame, build: DataFrame, keys: list[str], spread_by: str, pairs_per_task: int) -> DataFrame:
+    """Inner join on ``keys`` that spreads every key with more than ``pairs_per_task`` pairs over several tasks.
+
+    The key's ``probe`` rows are dealt out by a hash of ``spread_by``, its
+    ``build`` rows are repeated for each share.  The number of shares comes
+    from the counts of both sides; a key gets at most one for each probe row.
+    """
+    n = probe.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    m = build.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m"))
+    shares = F.least(F.col("_n"), F.ceil(F.col("_n") * F.col("_m") / F.lit(pairs_per_task))).cast("int")
+    hot = n.join(m, keys).select(*keys, shares.alias("_shares")).where("_shares > 1")
+    share = F.coalesce(F.pmod(F.xxhash64(spread_by), F.col("_shares")), F.lit(0)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_shares"), F.lit(1)) - 1))
+    dealt = probe.join(hot, keys, "left").withColumn("_share", share).drop("_shares")
+    repeated = build.join(hot, keys, "left").withColumn("_share", every).drop("_shares")
+    return dealt.join(repeated, [*keys, "_share"]).drop("_share")

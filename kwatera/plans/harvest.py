@@ -179,11 +179,14 @@ def sample_pages(search_pages: DataFrame, n: int = 8, seed: int = 42) -> DataFra
     run form the sample (a uniformly random subset), found with a per-run
     top-n that Spark cuts down map-side.
     """
-    pages = search_pages.where(F.col("page_no") >= 2).select("harvest_run", "page_no").distinct()
-    keyed = pages.withColumn("_r", F.xxhash64(F.lit(seed), F.col("harvest_run"), F.col("page_no")))
-    return top_per_group(keyed, ["harvest_run"], ["_r", "page_no"], n, "_k").select(
-        "harvest_run", F.col("page_no").cast("int")
-    )
+    return _drawn_pages(search_pages, ["harvest_run"], n, seed).select("harvest_run", F.col("page_no").cast("int"))
+
+
+def _drawn_pages(search_pages: DataFrame, run: list[str], n: int, seed: int) -> DataFrame:
+    """Per run ``n`` of its result pages, never the promoted first one, with their random ``turn`` from 1."""
+    pages = search_pages.where(F.col("page_no") >= 2).select(*run, "page_no").distinct()
+    keyed = pages.withColumn("_r", F.xxhash64(F.lit(seed), *run, "page_no"))
+    return top_per_group(keyed, run, ["_r", "page_no"], n, "turn").drop("_r")
 
 
 def stratified_sample(search_pages: DataFrame, n: int = 54, seed: int = 42) -> DataFrame:
@@ -212,6 +215,81 @@ def cap_collected(search_pages: DataFrame, cap: int = 108) -> DataFrame:
     return out.select("harvest_run", "page_id", "unique_before", (F.col("unique_before") < cap).alias("included"))
 
 
+def balanced_harvest(
+    search_pages: DataFrame,
+    detail_pages: DataFrame,
+    offer_files: DataFrame,
+    seed: int = 42,
+    pages: int = 8,
+    enough: int = 108,
+    offers: int = 54,
+    with_document: bool = False,
+) -> DataFrame:
+    """Equally many random offers of every run (harvest_run and offer_type), and which of them are new.
+
+    Per run, ``pages`` random result pages are collected one after the other
+    until ``enough`` distinct offers are held; ``offers`` of these are drawn.
+    An offer is new if it has not landed and no earlier run drew it.  Columns:
+    harvest_run, offer_type, offer_id, page_no, is_new, description (NULL when
+    none); with ``with_document`` also the raw document to land.  One seed
+    always draws the same offers.
+    """
+    run = ["harvest_run", "offer_type"]
+    drawn = _drawn_pages(search_pages, run, pages, seed)
+    items = explode_items(search_pages.join(drawn, [*run, "page_no"], "left_semi"), keep_item=True).join(drawn, [*run, "page_no"])
+    shown = F.struct("page_no", "fetched_at", "_item")
+    held = items.groupBy(*run, "offer_id").agg(F.min("turn").alias("turn"), F.min_by(shown, F.struct("turn", "page_id", "item_index")).alias("shown"))
+    before = Window.partitionBy(*run).orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)  # a few pages
+    gathered = held.groupBy(*run, "turn").agg(F.count(F.lit(1)).alias("n")).withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    collected = held.join(gathered.where(F.col("before") < enough).select(*run, "turn"), [*run, "turn"])
+    collected = collected.withColumn("_r", F.xxhash64(F.lit(seed), *run, "offer_id"))
+    chosen = top_per_group(collected, run, ["_r", "offer_id"], offers, "_k").select(*run, "offer_id", "shown.*")
+
+    started = search_pages.groupBy(*run).agg(F.min("fetched_at").alias("started"))
+    turn = F.struct("started", "harvest_run", F.col("offer_type") != "sale")
+    first = F.min(turn).over(Window.partitionBy("offer_id")) == turn  # an offer has one row for each run at most
+    landed = O.landed_offer_keys(offer_files)
+    chosen = chosen.join(started, run).withColumn("_first", first)
+    chosen = chosen.join(landed, F.col("offer_id").cast("string") == F.col("landed_key"), "left")
+    chosen = chosen.join(detail_descriptions(detail_pages).select("offer_id", "description"), "offer_id", "left")
+    doc = raw_document(F.col("_item"), F.col("description"), F.col("offer_type"), F.col("fetched_at"))
+    return chosen.select(
+        *run, "offer_id", F.col("page_no").cast("int"), (F.col("_first") & F.col("landed_key").isNull()).alias("is_new"), "description",
+        *([doc.alias("doc")] if with_document else []),
+    )
+
+
+def balanced_summary(harvested: DataFrame) -> DataFrame:
+    """One row: new offers per type, total new, skipped ones, new offers without a description."""
+    new = F.col("is_new")
+    return harvested.agg(
+        F.count_if(new & (F.col("offer_type") == "sale")).alias("new_sale"),
+        F.count_if(new & (F.col("offer_type") == "rent")).alias("new_rent"),
+        F.count_if(new).alias("total_new"),
+        F.count_distinct(F.when(~new, F.col("offer_id"))).alias("skipped"),
+        F.count_if(new & F.col("description").isNull()).alias("missing_description"),
+    )
+
+
+def run_balanced_harvest(
+    search_pages: DataFrame,
+    detail_pages: DataFrame,
+    offer_files: DataFrame,
+    landing_table: str,
+    quarantine_path: str,
+    report_path: str,
+    landed_at: datetime,
+    seed: int = 42,
+) -> DataFrame:
+    """Draw a balanced harvest, append one document per new offer to the landing table, and write report and quarantine."""
+    unusable_pages(search_pages, detail_pages).write.mode("append").parquet(quarantine_path)
+    # Materialised first: the landing table may be the one that tells which offers are new.
+    harvested = balanced_harvest(search_pages, detail_pages, offer_files, seed, with_document=True).checkpoint()
+    balanced_summary(harvested).write.mode("append").parquet(report_path)
+    landing_rows(harvested.where("is_new"), landed_at).write.mode("append").parquet(landing_table)
+    return harvested.drop("doc")
+
+
 def quarantine_report(offer_files: DataFrame, search_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
     """Counts of unusable inputs by source table and reason."""
     docs = O.read_raw_offers(offer_files).where(~F.col("ok")).select(F.lit("offer_files").alias("source_table"), "reason")

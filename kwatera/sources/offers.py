@@ -34,19 +34,23 @@ def with_document(files: DataFrame, doc_col: str = "doc") -> DataFrame:
     ok: the text is exactly one JSON object whose id is a non-zero integer.
     reason: 'not_json' for empty text or anything but one JSON object,
     'no_id' for an object without a usable id, NULL when ok.
+
+    The parsed document comes out of a generator: the optimiser copies a plain
+    column's expression into every filter below, and so would parse each
+    document once for every condition on it.
     """
-    v = J.parse_document(F.col(doc_col))
-    out = files.withColumn("_v", v)
-    id_ok = J.is_integer(F.col("_v"), "$.id") & (J.long_at(F.col("_v"), "$.id") != 0)
+    v = F.col("_v")
+    parsed = files.select("*", F.explode(F.array(J.parse_document(F.col(doc_col)))).alias("_v"))
+    id_ok = J.is_integer(v, "$.id") & (J.long_at(v, "$.id") != 0)
     return (
-        out.withColumn("ok", F.col("_v").isNotNull() & F.coalesce(id_ok, F.lit(False)))
+        parsed.withColumn("ok", v.isNotNull() & F.coalesce(id_ok, F.lit(False)))
         .withColumn(
             "reason",
             F.when(F.col("ok"), F.lit(None).cast("string"))
-            .when(F.col("_v").isNull(), F.lit("not_json"))
+            .when(v.isNull(), F.lit("not_json"))
             .otherwise(F.lit("no_id")),
         )
-        .withColumn("offer_id", F.when(F.col("ok"), J.long_at(F.col("_v"), "$.id")))
+        .withColumn("offer_id", F.when(F.col("ok"), J.long_at(v, "$.id")))
     )
 
 

@@ -18,13 +18,13 @@ ITEMS_PATH = "$.props.pageProps.data.searchAds.items"
 def with_page_state(pages: DataFrame, html: str = "html") -> DataFrame:
     """``pages`` plus ok, reason, body_chars and the parsed state ``_state``.
 
-    Built in stages (script body, then one parse, then the verdict) so the
-    regular expression and the JSON parse run once per page.
+    Script body and parsed state come out of a generator, so that no later
+    filter makes the regular expression and the JSON parse run again.
     """
     h = F.col(html)
-    d = pages.withColumn("_has", h.rlike(STATE_SCRIPT))
-    d = d.withColumn("_body", F.when(F.col("_has"), F.regexp_extract(h, STATE_SCRIPT, 1)))
-    d = d.withColumn("_parsed", J.parse_whole(F.col("_body"))).withColumn("ok", F.col("_parsed").isNotNull())
+    body = F.get(F.regexp_extract_all(h, F.lit(STATE_SCRIPT), 1), F.lit(0))
+    state = J.bound(body, lambda b: F.struct(b.alias("_body"), J.parse_whole(b).alias("_parsed")))
+    d = pages.select("*", F.inline(F.array(state))).withColumn("ok", F.col("_parsed").isNotNull())
     reason = (
         F.when(h.isNull(), F.lit("no_html"))
         .when(~h.contains('<script id="__NEXT_DATA__"'), F.lit("no_script"))
