@@ -27,6 +27,7 @@ TABLE_JOBS = [
     "attach_detail", "harvest_summary", "harvest_offers", "quarantine_report", "cap_collected", "apply_gap_fill",
     "fill_conflicts", "ingest_offers", "enrich_summary", "gap_candidates", "upsert_listings", "build_listings",
     "upsert_changes", "price_changes", "extract_facts", "fill_gaps_from_text", "price_drops", "invalid_requests", "harvest_to_listings",
+    "offer_versions", "repost_groups", "unparsed_values", "relevance_search", "rank_unknowns_last", "deep_page_requests",
 ]
 
 

@@ -1,6 +1,8 @@
 """Searches answered in bulk, on rows written here: relevance, unknown values, cursors, published table, text index."""
 
+import math
 from datetime import datetime, timedelta, timezone
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,10 +27,8 @@ def _listing(i, title="Flat", description=None, price=500_000, area=50, rooms=2,
 
 
 def _listings(spark, rows):
-    plain = LISTINGS.fieldNames()
-    frame = spark.createDataFrame([tuple(None if c == "area_m2" else r[c] for c in plain) + (r["area_m2"],) for r in rows],
-                                  ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LISTINGS.fields) + ", area double")
-    return frame.withColumn("area_m2", F.col("area").cast("decimal(7,2)")).drop("area")
+    exact = lambda r: {**r, "area_m2": None if r["area_m2"] is None else Decimal(r["area_m2"])}
+    return spark.createDataFrame([tuple(exact(r)[c] for c in LISTINGS.fieldNames()) for r in rows], LISTINGS)
 
 
 def _searches(spark, rows):
@@ -47,10 +47,12 @@ def test_relevance_prefers_rare_words_and_ignores_form(spark):
     got = {}
     for r in relevance_search(queries, _listings(spark, rows)).orderBy("query_id", "position").collect():
         got.setdefault(r.query_id, []).append((r.id, r.score))
-    assert [i for i, _ in got[1]][:2] == [100, 101] and len(got[1]) == 20
+    # 61 visible listings of 241 words, two hold "ogrodem"; the shorter one wins although it lacks the common word
+    score = math.log(1 + 59.5 / 2.5) * 2.2 / (1 + 1.2 * (0.25 + 0.75 * 2 / (241 / 61)))
+    assert got[1][0] == (101, pytest.approx(score, abs=1e-6)) and got[1][1][0] == 100 and len(got[1]) == 20
     assert got[1] == got[2] == got[6]
     assert set(got) == {1, 2, 5, 6}
-    assert [i for i, _ in got[5]][:3] == [100, 59, 58]  # the shorter text first, then equal scores by descending id
+    assert [i for i, _ in got[5]][:3] == [59, 58, 57]  # they hold the word twice; equal scores rank by descending id
     few = relevance_search(queries, _listings(spark, rows), size=3, pairs_per_task=5)
     assert [r.id for r in few.where("query_id = 1").orderBy("position").collect()] == [i for i, _ in got[1]][:3]
 
@@ -78,8 +80,8 @@ def test_text_searches_find_every_form(spark):
     for r in match_searches(searches, listings).collect():
         got.setdefault(texts[r.search_id - 1], set()).add(r.id)
     assert got == {
-        "garaż": {1, 3}, "ARAZ": {1, 3}, "ab": {2}, "b": {2}, "%": {1, 2, 3, 4}, "_b": {2}, "g%z": {1, 3}, "100%": {3}, " ": {1, 3}, "raz pod": {1}, "b": {2},
-    } | {"b": {2}}
+        "garaż": {1, 3}, "ARAZ": {1, 3}, "ab": {2}, "b": {2}, "%": {1, 2, 3, 4}, "_b": {2}, "g%z": {1, 3}, "100%": {3}, " ": {1, 3}, "raz pod": {1},
+    }
     salted = match_records(searches, listings, pairs_per_task=1)
     assert {(r.search_id, r.id) for r in salted.collect()} == {(r.search_id, r.id) for r in match_searches(searches, listings).collect()}
 
