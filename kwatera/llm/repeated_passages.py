@@ -12,7 +12,7 @@ earlier block holds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,10 @@ from kwatera.llm.scratch import Stage
 from kwatera.llm.words import mix
 
 WINDOW, RUN = 50, 24
+#: Bytes that are hashed at once: their hashes stay in the processor's cache.
+SLICE = 1 << 16
+#: Blocks that a task holds at once.
+BLOCKS_HELD = 4
 _BASE = 0x9E3779B97F4A7C15
 _BYTE = mix(np.arange(1, 257))
 _BLOCK = "block long, ids array<long>, sizes array<long>, data binary"
@@ -42,53 +46,79 @@ def _joined(a: np.ndarray, b: np.ndarray, size_a: int, size_b: int) -> np.ndarra
     return out
 
 
-def _window_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each start of a window in ``data``, the smallest hash of its runs of RUN bytes and the hash of the window."""
+def _lowest_hashes(data: np.ndarray) -> np.ndarray:
+    """For each start of a window in ``data``, the smallest hash of its runs of RUN bytes."""
     with np.errstate(over="ignore"):
-        h = {1: _BYTE[data]}
-        for n in (1, 2, 4, 8, 16):
-            h[2 * n] = _joined(h[n], h[n], n, n)
-        low = _joined(h[16], h[8], 16, 8)
-        del h[1], h[4], h[8]
-        span, have = WINDOW - RUN + 1, 1
-        while 2 * have <= span:
-            low = np.minimum(low[:-have], low[have:]) if len(low) > have else low[:0]
-            have *= 2
-        if span > have:
-            low = np.minimum(low[: len(low) - span + have], low[span - have :]) if len(low) > span - have else low[:0]
-        whole = _joined(h[32], _joined(h[16], h[2], 16, 2), 32, 18)
-    return low, whole
+        h = _BYTE[data]
+        for n in (1, 2, 4):
+            h = _joined(h, h, n, n)
+        low = _joined(_joined(h, h, 8, 8), h, 16, 8)
+    span, have = WINDOW - RUN + 1, 1
+    while 2 * have <= span:
+        low = np.minimum(low[:-have], low[have:])
+        have *= 2
+    return np.minimum(low[: len(low) - span + have], low[span - have :])
+
+
+def _window_hashes(data: np.ndarray) -> np.ndarray:
+    """For each start of a window in ``data``, the hash of the window."""
+    with np.errstate(over="ignore"):
+        two = h = _joined(_BYTE[data], _BYTE[data], 1, 1)
+        for n in (2, 4, 8):
+            h = _joined(h, h, n, n)
+        return _joined(_joined(h, h, 16, 16), _joined(h, two, 16, 2), 32, 18)
+
+
+def _by_slice(data: np.ndarray, starts: np.ndarray, hashes: Callable[[np.ndarray], np.ndarray]) -> Iterator[np.ndarray]:
+    """``hashes`` at the sorted ``starts``, for one slice of the data after the other."""
+    edges = np.searchsorted(starts, np.arange(0, len(data) + SLICE, SLICE))
+    for k, (low, high) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
+        if low < high:
+            yield hashes(data[k * SLICE : (k + 1) * SLICE + WINDOW - 1])[starts[low:high] - k * SLICE]
 
 
 class Block:
-    """Documents in id order as one run of bytes, and the windows that lie within one document."""
+    """Documents in id order as one run of bytes, and the windows that lie within one document.
+
+    Hashes are made for a slice of the bytes at a time, and kept only where
+    the smallest hash of a window changes.
+    """
 
     def __init__(self, ids: np.ndarray, sizes: np.ndarray, data: bytes):
         self.ids, self.sizes = np.asarray(ids), np.asarray(sizes, np.int64)
         self.data = np.frombuffer(data, np.uint8)
         self.ends = np.cumsum(self.sizes)
-        low, whole = _window_hashes(self.data)
-        inside = np.zeros(len(self.data) + 1, np.int32)
+        inside = np.zeros(len(self.data) + 1, np.int8)
         first = self.ends - self.sizes
         long = self.sizes >= WINDOW
         np.add.at(inside, first[long], 1)
         np.add.at(inside, self.ends[long] - WINDOW + 1, -1)
-        self.starts = np.flatnonzero(np.cumsum(inside[:-1])[: len(whole)])
-        low = low[self.starts]
+        self.starts = np.flatnonzero(np.cumsum(inside[:-1], dtype=np.int8)).astype(np.int32)
         # neighbouring windows mostly share their smallest hash; where starts leap, another document begins
-        turns = (low[1:] != low[:-1]) | (np.diff(self.starts) > 1)
-        self.turns = np.flatnonzero(np.concatenate([[True], turns])) if len(low) else np.zeros(0, np.int64)
-        self.low, self.whole = low[self.turns], whole
+        turns, lows, done, last = [], [], 0, None
+        for low in _by_slice(self.data, self.starts, _lowest_hashes):
+            turn = np.ones(len(low), bool)
+            turn[1:] = low[1:] != low[:-1]
+            turn[0] = low[0] != last
+            turn |= np.diff(self.starts[done : done + len(low)], prepend=self.starts[done - 1] if done else -2) > 1
+            turns.append(np.flatnonzero(turn) + done)
+            lows.append(low[turn])
+            done, last = done + len(low), low[-1]
+        self.turns = np.concatenate(turns) if turns else np.zeros(0, np.int64)
+        self.low = mix(np.concatenate(lows)) if lows else np.zeros(0, np.uint64)
+
+    def hashes(self, starts: np.ndarray) -> np.ndarray:
+        """Hashes of the windows at the sorted ``starts``."""
+        return np.concatenate([np.zeros(0, np.uint64), *_by_slice(self.data, starts, _window_hashes)])
 
     def lowest(self) -> np.ndarray:
-        return np.unique(mix(self.low))
+        return np.unique(self.low)
 
     def candidates(self, shared: np.ndarray) -> np.ndarray:
         """Window starts whose smallest hash is among the sorted ``shared``."""
         if not len(shared) or not len(self.low):
-            return np.zeros(0, np.int64)
-        low = mix(self.low)
-        hit = shared[np.minimum(np.searchsorted(shared, low), len(shared) - 1)] == low
+            return np.zeros(0, np.int32)
+        hit = shared[np.minimum(np.searchsorted(shared, self.low), len(shared) - 1)] == self.low
         return self.starts[np.repeat(hit, np.diff(np.append(self.turns, len(self.starts))))]
 
     def document(self, starts: np.ndarray) -> np.ndarray:
@@ -96,7 +126,7 @@ class Block:
 
     def repeated_here(self) -> np.ndarray:
         """Smallest hashes that occur in several documents of this block."""
-        low, doc = mix(self.low), self.document(self.starts[self.turns])
+        low, doc = self.low, self.document(self.starts[self.turns])
         order = np.argsort(low, kind="stable")
         low, doc = low[order], doc[order]
         return np.unique(low[1:][(low[1:] == low[:-1]) & (doc[1:] != doc[:-1])])
@@ -178,7 +208,7 @@ def remove_repeats(texts: DataFrame, id_col: str, text: str, block_bytes: int =
 
     flags = "block long, flags binary, bucket long"
     hashes = "block long, bucket long, hashes binary"
-    first = stage.write(blocks.mapInPandas(lowest, hashes).groupBy("bucket").applyInPandas(shared, flags), "shared")
+    first = stage.write(blocks.mapInPandas(lowest, hashes).groupBy("bucket").applyInPandas(shared, flags), "shared", rows_per_batch=BLOCKS_HELD)
 
     def marked(values: np.ndarray, f: pd.DataFrame) -> np.ndarray:
         """Those of the sorted values that the flags of their buckets mark."""
@@ -190,7 +220,7 @@ def remove_repeats(texts: DataFrame, id_col: str, text: str, block_bytes: int =
         found = []
         for r in b.itertuples():
             block = Block(r.ids, r.sizes, r.data)
-            own = np.unique(mix(block.whole[block.candidates(marked(block.lowest(), f))]))
+            own = np.unique(mix(block.hashes(block.candidates(marked(block.lowest(), f)))))
             found += [(r.block, k, _planes(h)) for k, h in _to_buckets(own, buckets)]
         return pd.DataFrame(found, columns=["block", "bucket", "hashes"])
 
@@ -214,11 +244,11 @@ def remove_repeats(texts: DataFrame, id_col: str, text: str, block_bytes: int =
         for r in b.itertuples():
             block = Block(r.ids, r.sizes, r.data)
             across = block.candidates(marked(block.lowest(), f[f.step == 1]))
-            known = marked(np.unique(mix(block.whole[across])), f[f.step == 2])
-            hit = [across[np.isin(mix(block.whole[across]), known)]]
+            windows = mix(block.hashes(across))
+            hit = [across[np.isin(windows, marked(np.unique(windows), f[f.step == 2]))]]
             here = block.candidates(block.repeated_here())
             if len(here):
-                _, at, of = np.unique(block.whole[here], return_index=True, return_inverse=True)
+                _, at, of = np.unique(block.hashes(here), return_index=True, return_inverse=True)
                 doc = block.ids[block.document(here)]
                 hit.append(here[doc > doc[at[of]]])
             out += _kept(block, np.concatenate(hit))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,14 +38,20 @@ class Stage:
         self.spark = spark
         self.folder = shared_folder(spark)
 
-    def write(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df``; its shuffle files go as soon as the table stands."""
-        path, before = f"{self.folder}/{name}", self.spark.conf.get(_CLEANUP, "false")
+    def write(self, df: DataFrame, name: str, rows_per_batch: int | None = None) -> DataFrame:
+        """Write ``df``; its shuffle files go as soon as the table stands.
+
+        Python functions get at most ``rows_per_batch`` rows at once: for rows
+        of several megabytes each.
+        """
+        path, before = f"{self.folder}/{name}", {c: self.spark.conf.get(c) for c in (_CLEANUP, _BATCH)}
         self.spark.conf.set(_CLEANUP, "true")
+        self.spark.conf.set(_BATCH, str(rows_per_batch or before[_BATCH]))
         try:
             df.write.parquet(path)
         finally:
-            self.spark.conf.set(_CLEANUP, before)
+            for c, value in before.items():
+                self.spark.conf.set(c, value)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, name: str) -> None:

@@ -271,3 +271,41 @@ def test_pipeline_ends_with_packed_pieces(spark):
     import corpus_pipeline
 
     assert corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).count() > 100
+
+
+def test_repeats_across_slices_and_blocks_equal_brute_force(spark, monkeypatch):
+    rnd = random.Random(8)
+    pool = [rnd.randbytes(60).hex() for _ in range(6)]
+    texts = ["".join(rnd.choices([*pool, "ab" * 40, _prose(i, 12)], k=rnd.randrange(0, 9))) for i in range(60)]
+    monkeypatch.setattr(repeated_passages, "SLICE", 128)  # cut slices in the midst of repeats
+    seen, want = {}, {}
+    for i, text in enumerate(t.encode() for t in texts):
+        covered = np.zeros(len(text), bool)
+        for k in range(len(text) - 49):
+            if seen.setdefault(text[k : k + 50], i) < i:
+                covered[k : k + 50] = True
+        want[i] = bytes(np.frombuffer(text, np.uint8)[~covered])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for size in (1 << 22, 700):
+        got = repeated_passages.remove_repeats(docs, "doc_id", "text", block_bytes=size, bucket_bytes=5000).collect()
+        assert {r.doc_id: bytes(r.kept) for r in got} == want
+    block = repeated_passages.Block(np.arange(60), [len(t) for t in texts], "".join(texts).encode())
+    whole = repeated_passages._window_hashes(block.data)
+    assert (block.hashes(block.starts) == whole[block.starts]).all()
+
+
+def test_long_numbers_are_no_addresses():
+    assert personal_data.pattern_spans("0" * 5000 + ".1.1.1") == [(0, 5006, "ip")]
+    assert personal_data.pattern_spans("9" * 5000 + ".1.1.1") == []
+
+
+def test_letters_of_all_planes_count():
+    counts = lambda text: language.character_runs([text])[1][1]
+    assert counts("\U0001f914 123") == 0  # a face is no letter
+    assert counts("\U00010330\U00010331") and counts("\U00020000")  # Gothic, a rare Chinese character
+
+
+def test_archives_of_any_name_are_read(spark, tmp_path):
+    record = warc.record_bytes(4, "http://a", b"made up", None)
+    (tmp_path / "crawl-00001.warc").write_bytes(record)
+    assert [r.number for r in warc.read_archives(spark, str(tmp_path)).collect()] == [4]
