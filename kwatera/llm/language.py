@@ -18,13 +18,16 @@ ORDER = 4
 _BITS = 16
 
 
+#: No character from here on is a letter.
+_LETTERS_END = 0x40000
+
+
 def _letters() -> np.ndarray:
-    """For each character of the basic plane its lower-case letter, or 0 for characters that are no letters."""
-    out = np.zeros(1 << _BITS, np.uint64)
-    for c in range(1 << _BITS):
-        lower = chr(c).lower()
+    """For each character its lower-case letter in 16 bits, never 0, or 0 for characters that are no letters."""
+    out = np.zeros(_LETTERS_END + 1, np.uint64)
+    for c in range(_LETTERS_END):
         if chr(c).isalpha():
-            out[c] = ord(lower[0])
+            out[c] = ord(chr(c).lower()[0]) & 0xFFFF or 1
     return out
 
 
@@ -35,11 +38,11 @@ def character_runs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Codes of the ORDER characters that end at each letter or word end, and the offset of each text's first code.
 
     Between words stands one blank.  A code holds 16 bits for each character,
-    the last in the lowest; rarer planes share the code points of the basic one.
+    the last in the lowest; letters beyond the basic plane share the codes of others.
     """
     joined = "\n\n".join(texts) + "\n\n"
     points = np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32)
-    letters = _LETTER[points & np.uint32(0xFFFF)]
+    letters = _LETTER[np.minimum(points, _LETTERS_END)]
     kept = letters > 0
     kept[1:] |= letters[:-1] > 0  # the blank after a word
     ends = np.cumsum([len(t) + 2 for t in texts])

@@ -52,7 +52,8 @@ def pattern_spans(text: str) -> list[Span]:
                 found.append((local, free, "email"))
         at = text.find("@", max(at + 1, free))
     for m in _IP.finditer(text):
-        if all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m[0].split(".")):
+        parts = [x.lstrip("0") or "0" for x in m[0].split(".")]
+        if all(len(x) <= 3 and int(x) <= 255 for x in parts):
             found.append((m.start(), m.end(), "ip"))
     for m in _CARD.finditer(text):
         digits = re.sub(r"[^0-9]", "", m[0])
@@ -189,7 +190,7 @@ def fit_on_texts(texts: DataFrame, id_col: str, text: str, sample: int = 4000) -
     The pattern matches serve as labels, so no annotated text is needed.
     """
     drawn = texts.where(F.col(text).rlike("[@+]")).select(F.xxhash64(id_col, F.lit(9)).alias("h"), F.col(text).alias("t"))
-    rows = drawn.where(F.pmod("h", F.lit(max(1, texts.count() // (4 * sample)))) == 0).limit(sample).toPandas()
+    rows = drawn.where(F.pmod("h", F.lit(max(1, texts.count() // (4 * sample)))) == 0).orderBy("h", "t").limit(sample).toPandas()
     return fit_field([token_graph(t, pattern_spans(t)) for t in rows.t])
 
 

@@ -248,7 +248,7 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
                 if rows:
                     yield _frame(rows, names)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
+    files = spark.read.format("binaryFile").load(folder)
     return files.select("path", "content").mapInPandas(read, schema)
 
 
