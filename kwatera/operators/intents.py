@@ -55,22 +55,26 @@ def known_cities(listings: DataFrame) -> DataFrame:
 def _city_mentions(queries: DataFrame, cities: DataFrame) -> DataFrame:
     """Per query: the known city starting earliest in the text as whole words (longest on ties).
 
-    Each word of a query meets the cities that begin with it; the whole city
-    name must then follow, whatever its length and punctuation, and must not
-    end inside a word.
+    Each word of a query meets the cities whose first word it is; the whole
+    city name must then stand there, signs before its first word included
+    ("'t Harde"), and must neither begin nor end inside a word.
     """
     pieces = F.regexp_extract_all(F.col("t"), F.lit(f"[{_W}]+|[^{_W}]+"), 0)
     p = queries.select("query_id", pieces.alias("pieces"))
     p = p.select("query_id", "pieces", F.posexplode("pieces").alias("pos", "first_word"))
     p = p.where(F.col("first_word").rlike(f"^[{_W}]"))
-    p = p.select("query_id", "pos", "first_word", F.array_join(F.slice("pieces", F.col("pos") + 1, F.size("pieces")), "").alias("rest"))
-    named = cities.select("city_key", F.regexp_extract("city_key", f"[{_W}]+", 0).alias("first_word"))
-    named = named.where(F.col("city_key").startswith(F.col("first_word")) & (F.col("first_word") != ""))
-    after = F.substr(F.col("rest"), F.char_length("city_key"), F.lit(2))  # the city's last character and the next
-    hits = p.join(named, "first_word").where(F.col("rest").startswith(F.col("city_key")) & ~after.rlike(f"^[{_W}]{{2}}"))
-    return hits.groupBy("query_id").agg(
-        F.min_by("city_key", F.struct(F.col("pos"), -F.char_length("city_key"))).alias("city")
+    joined = lambda start, n: F.array_join(F.slice("pieces", start, n), "")
+    p = p.select("query_id", "first_word", joined(F.lit(1), F.col("pos")).alias("before"), joined(F.col("pos") + 1, F.size("pieces")).alias("rest"))
+    named = cities.select("city_key", F.regexp_extract("city_key", f"^([^{_W}]*)([{_W}]+)", 1).alias("signs"), F.regexp_extract("city_key", f"[{_W}]+", 0).alias("first_word"))
+    named = named.where(F.col("first_word") != "")
+    name = F.substr("city_key", F.char_length("signs") + 1)
+    after = F.substr(F.col("rest"), F.char_length(name), F.lit(2))  # the city's last character and the next
+    start = F.char_length("before") - F.char_length("signs")
+    inside = (F.col("signs") != "") & F.substr("before", F.lit(1), start).rlike(f"[{_W}]$")
+    hits = p.join(named, "first_word").where(
+        F.col("rest").startswith(name) & ~after.rlike(f"^[{_W}]{{2}}") & F.col("before").endswith(F.col("signs")) & ~inside
     )
+    return hits.groupBy("query_id").agg(F.min_by("city_key", F.struct(start, -F.char_length("city_key"))).alias("city"))
 
 
 def tag_intents(query_texts: DataFrame, listings: DataFrame) -> DataFrame:
