@@ -4,10 +4,11 @@ A window of ``WINDOW`` bytes is a repeat if the same bytes also start in a
 document with a smaller id.  To find all repeats without a row for each byte,
 the search runs in two steps over blocks of documents in id order.  The
 smallest hash among the short runs of a window is the same wherever the window
-occurs, and neighbouring windows mostly share it; so blocks first exchange only
-these smallest hashes.  Windows whose smallest hash another block has too are
-then exchanged by their own hash, and each block learns which of them an
-earlier block holds.
+occurs, and neighbouring windows mostly share it: they form a turn.  Blocks
+first exchange these smallest hashes, each with a hash of the turn's windows.  A
+turn that an earlier block has too is a repeat as a whole.  Only where different
+turns share a smallest hash, as at the ends of a repeated passage, windows are
+exchanged by their own hash, each from the first block that has the turn.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from kwatera.llm.ranges import range_of, splitters
 from kwatera.llm.scratch import Stage
-from kwatera.llm.words import mix
+from kwatera.llm.words import distinct, mix
 
 WINDOW, RUN = 50, 24
 #: Bytes that are hashed at once: their hashes stay in the processor's cache.
@@ -95,49 +96,75 @@ class Block:
         np.add.at(inside, self.ends[long] - WINDOW + 1, -1)
         self.starts = np.flatnonzero(np.cumsum(inside[:-1], dtype=np.int8)).astype(np.int32)
         # neighbouring windows mostly share their smallest hash; where starts leap, another document begins
-        turns, lows, done, last = [], [], 0, None
-        for low in _by_slice(self.data, self.starts, _lowest_hashes):
-            turn = np.ones(len(low), bool)
-            turn[1:] = low[1:] != low[:-1]
-            turn[0] = low[0] != last
+        turns, lows, sums, done, last = [], [], [], 0, None
+        both = lambda data: np.stack([_lowest_hashes(data), _window_hashes(data)], axis=1)
+        for low, whole in (h.T for h in _by_slice(self.data, self.starts, both)):
+            turn = np.append(low[0] != last, low[1:] != low[:-1])
             turn |= np.diff(self.starts[done : done + len(low)], prepend=self.starts[done - 1] if done else -2) > 1
-            turns.append(np.flatnonzero(turn) + done)
-            lows.append(low[turn])
+            at = np.flatnonzero(turn)
+            part = np.add.reduceat(mix(whole), at if turn[0] else np.append(0, at))
+            if not turn[0]:  # the slice begins within a turn
+                sums[-1][-1] += part[0]
+            sums.append(part[0 if turn[0] else 1 :])
+            turns.append(at + done)
+            lows.append(low[at])
             done, last = done + len(low), low[-1]
-        self.turns = np.concatenate(turns) if turns else np.zeros(0, np.int64)
-        self.low = mix(np.concatenate(lows)) if lows else np.zeros(0, np.uint64)
+            if not len(at):
+                sums[-2:] = sums[-2:-1]
+        joined = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts])
+        self.turns = joined(turns, np.int64)
+        self.low = mix(joined(lows, np.uint64))
+        self.content = (joined(sums, np.uint64) >> np.uint64(32)).astype(np.uint32)
 
     def hashes(self, starts: np.ndarray) -> np.ndarray:
         """Hashes of the windows at the sorted ``starts``."""
         return np.concatenate([np.zeros(0, np.uint64), *_by_slice(self.data, starts, _window_hashes)])
 
-    def lowest(self) -> np.ndarray:
-        return np.unique(self.low)
+    def kinds(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Smallest hash and content of the distinct turns, by smallest hash, and which of them each turn is."""
+        order = np.lexsort((self.content, self.low))
+        low, content = self.low[order], self.content[order]
+        new = np.ones(len(order), bool)
+        new[1:] = (low[1:] != low[:-1]) | (content[1:] != content[:-1])
+        kind = np.empty(len(order), np.int64)
+        kind[order] = np.cumsum(new) - 1
+        return low[new], content[new], kind
 
-    def candidates(self, shared: np.ndarray) -> np.ndarray:
-        """Window starts whose smallest hash is among the sorted ``shared``."""
-        if not len(shared) or not len(self.low):
-            return np.zeros(0, np.int32)
-        hit = shared[np.minimum(np.searchsorted(shared, self.low), len(shared) - 1)] == self.low
-        return self.starts[np.repeat(hit, np.diff(np.append(self.turns, len(self.starts))))]
+    def windows(self, chosen: np.ndarray) -> np.ndarray:
+        """Starts of all windows in the turns that the flags ``chosen`` name."""
+        return self.starts[np.repeat(chosen, np.diff(np.append(self.turns, len(self.starts))))]
 
     def document(self, starts: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.ends, starts, side="right")
 
     def repeated_here(self) -> np.ndarray:
-        """Smallest hashes that occur in several documents of this block."""
-        low, doc = self.low, self.document(self.starts[self.turns])
-        order = np.argsort(low, kind="stable")
-        low, doc = low[order], doc[order]
-        return np.unique(low[1:][(low[1:] == low[:-1]) & (doc[1:] != doc[:-1])])
+        """Whether each turn's smallest hash occurs in several documents of this block."""
+        doc = self.document(self.starts[self.turns])
+        order = np.argsort(self.low, kind="stable")
+        low, doc = self.low[order], doc[order]
+        group = np.cumsum(np.append(True, low[1:] != low[:-1])[: len(low)]) - 1
+        ends = np.flatnonzero(np.append(low[1:] != low[:-1], True)[: len(low)])
+        out = np.zeros(len(low), bool)
+        out[order] = (doc[np.append(0, ends[:-1] + 1)] != doc[ends])[group] if len(low) else False
+        return out
+
+
+def _to_buckets(hashes: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
+    """Where the sorted ``hashes`` of each bucket stand; a bucket is an equal range of values."""
+    edges = np.searchsorted(hashes, [np.uint64(((k << 64) + buckets - 1) // buckets) for k in range(1, buckets)])
+    for k, (low, high) in enumerate(zip(np.append(0, edges), np.append(edges, len(hashes)), strict=True)):
+        if low < high:
+            yield k, slice(int(low), int(high))
 
 
-def _to_buckets(hashes: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Sorted ``hashes`` by bucket, each bucket an equal range of values."""
-    edges = np.searchsorted(hashes, [np.uint64(((k << 64) + buckets - 1) // buckets) for k in range(1, buckets)])
-    for k, own in enumerate(np.split(hashes, edges)):
-        if len(own):
-            yield k, own
+def _packed(flags: np.ndarray) -> bytes:
+    return np.packbits(flags).tobytes()
+
+
+def _flags(values: np.ndarray, buckets: int, packed: dict[int, bytes]) -> np.ndarray:
+    """The flags of sorted values, put together from those of their buckets."""
+    parts = [np.unpackbits(np.frombuffer(packed[k], np.uint8), count=at.stop - at.start) for k, at in _to_buckets(values, buckets)]
+    return np.concatenate([np.zeros(0, np.uint8), *parts]).astype(bool)
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -193,39 +220,52 @@ def remove_repeats(texts: DataFrame, id_col: str, text: str, block_bytes: int =
     blocks = stage.write(ordered.mapInArrow(lambda b: _blocks(b, block_bytes), _BLOCK), "blocks")
     buckets = total // bucket_bytes + 1
 
-    def lowest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def send_turns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for r in b.itertuples():
-                found = list(_to_buckets(Block(r.ids, r.sizes, r.data).lowest(), buckets))
-                yield pd.DataFrame({"block": r.block, "bucket": [k for k, _ in found], "hashes": [_planes(h) for _, h in found]})
+                low, content, _ = Block(r.ids, r.sizes, r.data).kinds()
+                parts = [(r.block, k, _planes(low[at]), content[at].tobytes()) for k, at in _to_buckets(low, buckets)]
+                yield pd.DataFrame(parts, columns=["block", "bucket", "hashes", "content"])
 
-    def shared(b: pd.DataFrame) -> pd.DataFrame:
-        """The hashes of each block that some other block has too."""
-        own = [_values(h) for h in b["hashes"]]
-        every = np.sort(np.concatenate(own))
-        twice = np.unique(every[1:][every[1:] == every[:-1]])
-        return pd.DataFrame({"block": b["block"], "flags": [np.packbits(np.isin(h, twice, assume_unique=True)).tobytes() for h in own], "bucket": b["bucket"]})
-
-    flags = "block long, flags binary, bucket long"
-    hashes = "block long, bucket long, hashes binary"
-    first = stage.write(blocks.mapInPandas(lowest, hashes).groupBy("bucket").applyInPandas(shared, flags), "shared", rows_per_batch=BLOCKS_HELD)
-
-    def marked(values: np.ndarray, f: pd.DataFrame) -> np.ndarray:
-        """Those of the sorted values that the flags of their buckets mark."""
-        of = dict(zip(f["bucket"], f["flags"], strict=True))
-        parts = [h[np.unpackbits(np.frombuffer(of[k], np.uint8), count=len(h)).astype(bool)] for k, h in _to_buckets(values, buckets)]
-        return np.concatenate(parts) if parts else values[:0]
-
-    def windows(b: pd.DataFrame, f: pd.DataFrame) -> pd.DataFrame:
+    def judge_turns(b: pd.DataFrame) -> pd.DataFrame:
+        """Flags of each block's turns: ``known`` if an earlier block has the turn, ``open`` if its windows must be compared."""
+        b = b.sort_values("block")
+        parts = [_values(h) for h in b["hashes"]]
+        low, content = np.concatenate(parts), np.frombuffer(b"".join(b["content"]), np.uint32)
+        ends = np.cumsum([len(p) for p in parts])
+        turn = mix(low + content)
+        order = np.argsort(turn, kind="stable")  # equal turns stay in the order of their blocks
+        known = np.zeros(len(low), bool)
+        known[order[1:]] = turn[order[1:]] == turn[order[:-1]]
+        firsts = np.flatnonzero(~known)
+        firsts = firsts[np.argsort(low[firsts], kind="stable")]
+        new = np.append(True, low[firsts[1:]] != low[firsts[:-1]])
+        begin = np.flatnonzero(new)
+        block = np.searchsorted(ends, firsts, side="right")
+        several = block[begin] != block[np.append(begin[1:], len(firsts)) - 1]
+        compare = np.zeros(len(low), bool)
+        compare[firsts] = several[np.cumsum(new) - 1]
+        split = lambda flags: [_packed(p) for p in np.split(flags, ends[:-1])]
+        return pd.DataFrame({"block": b["block"].to_numpy(), "bucket": b["bucket"].to_numpy(), "known": split(known), "open": split(compare)})
+
+    turns = blocks.mapInPandas(send_turns, "block long, bucket long, hashes binary, content binary")
+    judged = turns.groupBy("bucket").applyInPandas(judge_turns, "block long, bucket long, known binary, open binary")
+    judged = stage.write(judged, "turns", rows_per_batch=BLOCKS_HELD)
+
+    def of_turns(block: Block, f: pd.DataFrame, name: str) -> np.ndarray:
+        low, _, kind = block.kinds()
+        return _flags(low, buckets, dict(zip(f["bucket"], f[name], strict=True)))[kind]
+
+    def send_windows(b: pd.DataFrame, f: pd.DataFrame) -> pd.DataFrame:
         found = []
         for r in b.itertuples():
             block = Block(r.ids, r.sizes, r.data)
-            own = np.unique(mix(block.hashes(block.candidates(marked(block.lowest(), f)))))
-            found += [(r.block, k, _planes(h)) for k, h in _to_buckets(own, buckets)]
+            own = distinct(mix(block.hashes(block.windows(of_turns(block, f, "open")))))
+            found += [(r.block, k, _planes(own[at])) for k, at in _to_buckets(own, buckets)]
         return pd.DataFrame(found, columns=["block", "bucket", "hashes"])
 
-    def earlier(b: pd.DataFrame) -> pd.DataFrame:
-        """The hashes of each block that a block before it has."""
+    def judge_windows(b: pd.DataFrame) -> pd.DataFrame:
+        """Flags of each block's windows that a block before it has."""
         b = b.sort_values("block")
         own = [_values(h) for h in b["hashes"]]
         every = np.concatenate(own)
@@ -233,20 +273,23 @@ def remove_repeats(texts: DataFrame, id_col: str, text: str, block_bytes: int =
         seen = np.zeros(len(every), bool)
         seen[order[1:]] = every[order[1:]] == every[order[:-1]]
         parts = np.split(seen, np.cumsum([len(h) for h in own])[:-1])
-        return pd.DataFrame({"block": b["block"].to_numpy(), "flags": [np.packbits(p).tobytes() for p in parts], "bucket": b["bucket"].to_numpy()})
+        return pd.DataFrame({"block": b["block"].to_numpy(), "bucket": b["bucket"].to_numpy(), "known": [_packed(p) for p in parts]})
 
     by_block = blocks.groupBy("block")
-    second = by_block.cogroup(first.groupBy("block")).applyInPandas(windows, hashes).groupBy("bucket").applyInPandas(earlier, flags)
-    second = stage.write(second, "earlier")
+    windows = by_block.cogroup(judged.groupBy("block")).applyInPandas(send_windows, "block long, bucket long, hashes binary")
+    earlier = stage.write(windows.groupBy("bucket").applyInPandas(judge_windows, "block long, bucket long, known binary"), "windows")
 
     def clean(b: pd.DataFrame, f: pd.DataFrame) -> pd.DataFrame:
         out = []
         for r in b.itertuples():
             block = Block(r.ids, r.sizes, r.data)
-            across = block.candidates(marked(block.lowest(), f[f.step == 1]))
-            windows = mix(block.hashes(across))
-            hit = [across[np.isin(windows, marked(np.unique(windows), f[f.step == 2]))]]
-            here = block.candidates(block.repeated_here())
+            first, second = f[f.step == 1], f[f.step == 2]
+            hit = [block.windows(of_turns(block, first, "known"))]
+            across = block.windows(of_turns(block, first, "open"))
+            if len(across):
+                values, which = np.unique(mix(block.hashes(across)), return_inverse=True)
+                hit.append(across[_flags(values, buckets, dict(zip(second["bucket"], second["known"], strict=True)))[which]])
+            here = block.windows(block.repeated_here())
             if len(here):
                 _, at, of = np.unique(block.hashes(here), return_index=True, return_inverse=True)
                 doc = block.ids[block.document(here)]
@@ -254,14 +297,14 @@ def remove_repeats(texts: DataFrame, id_col: str, text: str, block_bytes: int =
             out += _kept(block, np.concatenate(hit))
         return pd.DataFrame(out, columns=[id_col, "n_bytes", "n_removed", "n_spans", "kept"])
 
-    both = first.withColumn("step", F.lit(1)).unionByName(second.withColumn("step", F.lit(2)))
+    both = judged.withColumn("step", F.lit(1)).unionByName(earlier.withColumn("step", F.lit(2)), allowMissingColumns=True)
     result = f"`{id_col}` long, n_bytes long, n_removed long, n_spans long, kept binary"
     return by_block.cogroup(both.groupBy("block")).applyInPandas(clean, result)
 
 
 def _kept(block: Block, repeats: np.ndarray) -> Iterator[tuple[int, int, int, int, bytes]]:
     change = np.zeros(len(block.data) + 1, np.int32)
-    repeats = np.unique(repeats)
+    repeats = distinct(repeats)
     change[repeats] += 1
     change[repeats + WINDOW] -= 1
     gone = np.cumsum(change[:-1]) > 0

@@ -19,6 +19,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; by sorting, which is many times faster than hashing for large arrays."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 _BYTE = mix(np.arange(1, 257))
 _PLACE = mix(np.arange(1001, 1001 + 64)) | np.uint64(1)
 _WORD_BYTE = np.zeros(256, bool)
