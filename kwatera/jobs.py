@@ -24,6 +24,7 @@ from kwatera.operators import dedupe as DD
 from kwatera.operators import digest as DG
 from kwatera.operators import enrich as E
 from kwatera.operators import history as HI
+from kwatera.operators import intent_model as IM
 from kwatera.operators import intents as I
 from kwatera.operators import match as M
 from kwatera.operators import quality as Q
@@ -458,9 +459,12 @@ def learn_fact_extractor(spark, d):
 
 
 def parse_intent_model(spark, d):
-    from kwatera.operators.learned import parse_intent_model as parse
+    listings = _t(spark, d, "listings")
+    return IM.read_intents(_t(spark, d, "query_texts"), IM.fit_intents(_t(spark, d, "labelled_queries"), listings), listings)
+
 
-    return parse(_t(spark, d, "query_texts"), _t(spark, d, "listings"))
+def judge_intent_model(spark, d):
+    return IM.judge_intent_model(_t(spark, d, "labelled_queries"), _t(spark, d, "listings"))
 
 
 # ---- side outputs --------------------------------------------------------------------------

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kwatera.functions.text import fold
-from kwatera.operators.intents import known_cities, tag_intents
+from kwatera.operators.intents import known_cities
 
 HASH_FEATURES = 1 << 14
 
@@ -110,21 +110,3 @@ def fuzzy_cities(query_texts: DataFrame, listings: DataFrame, min_similarity: fl
     return scored.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(
         "query_id", F.col("city_key").alias("fuzzy_city"), F.col("score").alias("city_score")
     )
-
-
-def parse_intent_model(query_texts: DataFrame, listings: DataFrame) -> DataFrame:
-    """The rule-based filter record, with the city filled from the learned similarity when rules found none."""
-    rules = tag_intents(query_texts, listings)
-    fz = fuzzy_cities(query_texts, listings)
-    j = rules.join(fz, "query_id", "left")
-    texts = query_texts.select("query_id", F.col("text"))
-    j = j.join(texts, "query_id")
-    city = F.coalesce(F.col("city"), F.col("fuzzy_city"))
-    gained = F.col("city").isNull() & F.col("fuzzy_city").isNotNull()
-    still_degraded = F.col("degraded") & ~gained
-    return j.select(
-        "query_id", "offer_type",
-        F.when(F.col("degraded") & gained, F.lit(None).cast("string")).otherwise(F.col("q")).alias("q"),
-        city.alias("city"), "min_area", "max_price", still_degraded.alias("degraded"),
-        F.when(F.col("city").isNotNull(), F.lit(1.0)).otherwise(F.col("city_score")).alias("city_score"),
-    )
