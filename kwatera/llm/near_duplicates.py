@@ -125,6 +125,19 @@ def _unpacked(runs: pd.Series) -> pd.Series:
     return runs.map(lambda r: np.frombuffer(r, np.int32))
 
 
+#: Longs of a parity map.
+_PARITY = 16
+
+
+def _parities(runs: pd.Series) -> pd.Series:
+    """For each set of runs a map of bits, each telling whether an odd number of the runs falls on it."""
+    out = []
+    for r in runs:
+        n = np.bincount(np.frombuffer(r, np.uint32) % (64 * _PARITY), minlength=64 * _PARITY)
+        out.append(np.packbits((n & 1).astype(np.uint8)).view(np.int64))
+    return pd.Series(out, index=runs.index)
+
+
 def runs_of_one(texts: DataFrame) -> DataFrame:
     """``id`` and ``alone``: how many ``runs`` of a text no other one of ``texts`` has; texts without such runs have no row."""
     unpack = F.pandas_udf(_unpacked, T.ArrayType(T.IntegerType()))
@@ -133,14 +146,20 @@ def runs_of_one(texts: DataFrame) -> DataFrame:
 
 
 def _can_reach(similarity: float) -> Column:
-    """Whether two texts can be near copies by their numbers of runs, ``size`` bytes of four each, and of runs ``alone``.
+    """Whether two texts can be near copies, by bounds that no near copies break.
 
-    They differ at least in the runs that only one text has, and in as many of
-    the others as one text has more of them than the other.
+    ``size`` is that of the runs in bytes, four each.  Texts differ at least in
+    the runs that only one text has (``alone``), and in as many of the others as
+    one text has more of them than the other.  They also differ in at least one
+    run for each bit that their parity maps differ in.
     """
     size, other = F.col("size") / 4, F.col("other_size") / 4
+    most = (1 - similarity) / (1 + similarity) * (size + other) + 1e-6
     differ = F.col("alone") + F.col("other_alone") + F.abs(size - F.col("alone") - other + F.col("other_alone"))
-    return differ <= (1 - similarity) / (1 + similarity) * (size + other) + 1e-6
+    bits = F.lit(0)
+    for k in range(_PARITY):
+        bits = bits + F.bit_count(F.get("parity", F.lit(k)).bitwiseXOR(F.get("other_parity", F.lit(k))))
+    return (differ <= most) & (bits <= most)
 
 
 def near_duplicate_groups(texts: DataFrame, id_col: str, text: str, words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -153,70 +172,77 @@ def near_duplicate_groups(texts: DataFrame, id_col: str, text: str, words: int =
     Equal texts stand for each other from the start.  Texts with a common band
     are compared with one leader of the band, then with the text there that has
     the smallest share of runs of its own.  What is still apart after that is
-    compared with the texts of the other groups there that it can be alike to
-    by the number of such runs, so that no link is lost and a band full of
-    copies costs a row for each.
-    Rows with null ids, which have no group, are left out.
+    compared with those texts of the other groups there that it can be alike to
+    by exact bounds, so that no link is lost and a band full of copies costs a
+    row for each.
+    Rows with null ids, which have no group, are left out.  An empty table gives
+    an empty table.
     """
     stage = Stage(texts.sparkSession)
     # null and empty texts are different texts, with nothing to compare
     known = texts.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.when(F.col(text).isNull(), "").otherwise(F.md5(text)).alias("copy"), F.col(text).alias("text")
+        F.col(id_col).alias("id"), F.when(F.col(text).isNull(), F.lit(b"")).otherwise(F.unhex(F.md5(text))).alias("copy"), F.col(text).alias("text")
     )
     signed = stage.write(signatures(known, "text", words).withColumn("size", F.length("runs")), "signed")
-    firsts = signed.groupBy("copy").agg(F.min("id").alias("first"))
-    firsts = stage.write(firsts, "firsts")
-    single = signed.join(firsts.select(F.col("first").alias("id"), "copy"), ["id", "copy"]).dropDuplicates(["id"])
+    firsts = stage.write(signed.groupBy("copy").agg(F.min(F.struct("id", "size", "bands")).alias("f")).select("copy", "f.*"), "firsts")
 
-    rows = single.where("bands is not null").select("id", "size", "sketch", F.explode("bands").alias("band"))
-    several = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    rows = stage.write(rows.join(several, "band"), "bands")
+    rows = firsts.where("bands is not null").select("id", "size", F.explode("bands").alias("band"))
+    leaders = rows.groupBy("band").agg(F.min(F.struct("id", "size")).alias("l"), F.count("*").alias("n")).where("n > 1")
+    rows = stage.write(rows.join(leaders.select("band", F.col("l.id").alias("b"), F.col("l.size").alias("other_size")), "band"), "bands")
     runs = signed.select("id", "runs").where("runs is not null")
     compare = F.pandas_udf(_similarity, T.DoubleType())
 
+    def runs_of(ids: DataFrame, name: str) -> DataFrame:
+        # the ids are written first: where they are few, the runs of all texts need no shuffle
+        ids = stage.write(ids.distinct(), f"{name}-ids")
+        return stage.write(runs.join(ids, "id", "left_semi").dropDuplicates(["id"]), f"{name}-runs")
+
     def compared(pairs: DataFrame, name: str) -> DataFrame:
         pairs = stage.write(pairs.distinct(), f"{name}-pairs")
-        wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        own = stage.write(runs.join(wanted, "id", "left_semi").dropDuplicates(["id"]), f"{name}-runs")
+        own = runs_of(pairs.select(F.col("a").alias("id")).union(pairs.select("b")), name)
         near = (
             pairs.join(own.select(F.col("id").alias("a"), F.col("runs").alias("x")), "a")
             .join(own.select(F.col("id").alias("b"), F.col("runs").alias("y")), "b")
             .select("a", "b", compare("x", "y").alias("alike"))
         )
-        near = stage.write(near, f"{name}-alike")
-        stage.drop(f"{name}-runs")
+        near = stage.write(near.where(F.col("alike") >= similarity).select("a", "b"), f"{name}-alike")
+        for table in ("ids", "runs", "pairs"):
+            stage.drop(f"{name}-{table}")
         return near
 
     def apart(links: DataFrame, name: str) -> DataFrame:
         """The bands that still hold several groups, each row with its group."""
         roots = connected(links, stage, name)
-        named = rows.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+        named = rows.select("band", "id", "size").join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
         several = named.groupBy("band").agg(F.min("root").alias("p"), F.max("root").alias("q")).where("p <> q").select("band")
         return stage.write(named.join(several, "band"), f"{name}-apart")
 
     close = F.least("size", "other_size") >= similarity * F.greatest("size", "other_size") - 8
-    leaders = rows.groupBy("band").agg(F.min(F.struct("id", "size")).alias("l")).select("band", "l.id", "l.size").toDF("band", "b", "other_size")
-    first = compared(rows.join(leaders, "band").where(close & (F.col("id") != F.col("b"))).select(F.col("id").alias("a"), "b"), "first")
-    linked = F.col("alike") >= similarity
-    links = first.where(linked).select("a", "b")
+    links = compared(rows.where(close & (F.col("id") != F.col("b"))).select(F.col("id").alias("a"), "b"), "first")
     left = apart(links, "first")
-    alone = runs_of_one(runs.join(left.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
-    alone = stage.write(alone, "alone")
+    own = runs_of(left.select("id"), "left")
+    alone = stage.write(runs_of_one(own), "alone")
+    parity = F.pandas_udf(_parities, T.ArrayType(T.LongType()))
+    maps = stage.write(own.select("id", parity("runs").alias("parity")).join(alone, "id", "left").fillna(0, ["alone"]), "maps")
+    stage.drop("left-runs")
     # of many edits of one text, that text has the fewest runs of its own
     left = left.join(alone, "id", "left").fillna(0, ["alone"])
     centre = left.groupBy("band").agg(F.min(F.struct((F.col("alone") / F.col("size")).alias("share"), "id", "size", "root")).alias("l"))
     centre = centre.select("band", "l.id", "l.size", "l.root").toDF("band", "b", "other_size", "other_root")
     apart_pair = F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")
     more = left.join(centre, "band").where(close & (F.col("root") != F.col("other_root"))).select(*apart_pair)
-    links = links.unionByName(compared(more, "second").where(linked).select("a", "b"))
+    links = links.unionByName(compared(more, "second"))
     left = apart(links, "second")
-    left = left.join(alone, "id", "left").fillna(0, ["alone"])
-    other = left.select("band", *[F.col(c).alias(n) for c, n in (("id", "b"), ("size", "other_size"), ("root", "other_root"), ("sketch", "other_sketch"), ("alone", "other_alone"))])
+    stage.drop("bands")
+    sketches = signed.select("id", "sketch").join(stage.write(left.select("id").distinct(), "rest-ids"), "id", "left_semi").dropDuplicates(["id"])
+    left = stage.write(left.join(maps.join(sketches, "id"), "id"), "rest")
+    other = left.select("band", *[F.col(c).alias(n) for c, n in (("id", "b"), *((c, f"other_{c}") for c in ("size", "root", "sketch", "alone", "parity")))])
     rest = left.join(other, "band").where((F.col("root") < F.col("other_root")) & _can_reach(similarity) & _may_be_alike(similarity)).select(*apart_pair)
-    links = links.unionByName(compared(rest, "third").where(linked).select("a", "b"))
+    links = links.unionByName(compared(rest, "third"))
 
-    roots = connected(links, stage, "all").withColumnRenamed("node", "first")
-    groups = firsts.join(roots, "first", "left").withColumn("root", F.coalesce("root", "first"))
-    smallest = groups.groupBy("root").agg(F.min("first").alias("group_id"))
+    roots = connected(links, stage, "all").withColumnRenamed("node", "id")
+    groups = firsts.select("copy", "id").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    smallest = groups.groupBy("root").agg(F.min("id").alias("group_id"))
     groups = groups.join(smallest, "root").select("copy", "group_id")
-    return signed.select("id", "copy").join(groups, "copy").select(F.col("id").alias(id_col), "group_id")
+    found = signed.select("id", "copy").join(groups, "copy").select(F.col("id").alias(id_col), "group_id")
+    return stage.keep_only(found, "groups")

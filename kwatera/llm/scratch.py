@@ -37,6 +37,7 @@ class Stage:
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self.folder = shared_folder(spark)
+        self.names: set[str] = set()
 
     def write(self, df: DataFrame, name: str, rows_per_batch: int | None = None) -> DataFrame:
         """Write ``df``; its shuffle files go as soon as the table stands.
@@ -44,6 +45,7 @@ class Stage:
         Python functions get at most ``rows_per_batch`` rows at once: for rows
         of several megabytes each.
         """
+        self.names.add(name)
         path, before = f"{self.folder}/{name}", {c: self.spark.conf.get(c) for c in (_CLEANUP, _BATCH)}
         self.spark.conf.set(_CLEANUP, "true")
         self.spark.conf.set(_BATCH, str(rows_per_batch or before[_BATCH]))
@@ -54,7 +56,15 @@ class Stage:
                 self.spark.conf.set(c, value)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def keep_only(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a result, then drop all tables that led to it."""
+        df = self.write(df, name)
+        for other in self.names - {name}:
+            self.drop(other)
+        return df
+
     def drop(self, name: str) -> None:
+        self.names.discard(name)
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
