@@ -2,7 +2,10 @@
 
 import random
 
-from kwatera.llm.near_duplicates import near_duplicate_groups
+import numpy as np
+import pandas as pd
+
+from kwatera.llm.near_duplicates import _parities, near_duplicate_groups
 
 
 def _runs(text):
@@ -38,3 +41,17 @@ def test_edits_of_one_text_are_grouped_as_by_all_pairs(spark):
     got = {r.id: r.group_id for r in near_duplicate_groups(rows, "id", "text").collect()}
     assert len(set(got.values())) > 1
     assert got == {i: top(i) for i in range(len(texts))}
+
+
+def test_parity_maps_never_differ_in_more_bits_than_the_sets_do_in_runs():
+    draw = np.random.default_rng(3)
+    for size in (0, 1, 40, 3000):
+        runs = np.unique(draw.integers(0, 2**32, size, np.uint32))
+        other = np.unique(np.append(runs[size // 5 :], draw.integers(0, 2**32, size // 7, np.uint32)))
+        a, b = _parities(pd.Series([runs.tobytes(), other.tobytes()]))
+        assert sum(int(x).bit_count() for x in (a ^ b).view(np.uint64)) <= len(np.setxor1d(runs, other))
+
+
+def test_no_texts_have_no_groups(spark):
+    found = near_duplicate_groups(spark.createDataFrame([], "id long, text string"), "id", "text")
+    assert found.columns == ["id", "group_id"] and found.isEmpty()
