@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kwatera.functions.display import page_count, result_label
 from kwatera.operators.match import match_records
-from kwatera.operators.ranking import top_per_group
+from kwatera.operators.pages import Hits
 
 SUCCESS_HITS = 2
 DIGEST_SIZE = 20
@@ -38,14 +38,7 @@ def page_count_label(saved_searches: DataFrame, listings: DataFrame) -> DataFram
 
 
 def saved_search_digest(saved_searches: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per saved search its newest twenty matches (position 1..20) and its total hits.
-
-    The top twenty per search is a group limit Spark applies map-side before
-    the shuffle, so a search matching most of the table stays cheap.
-    """
-    pairs = match_records(saved_searches, listings, "search_id")
-    totals = pairs.groupBy("search_id").agg(F.count(F.lit(1)).alias("total"))
-    top = top_per_group(pairs, ["search_id"], [F.col("created_at").desc(), F.col("id").desc()], DIGEST_SIZE, "position")
-    return top.join(totals, "search_id").select(
-        "search_id", F.col("position").cast("int"), "id", F.col("total").cast("bigint")
-    )
+    """Per saved search its newest twenty matches (position 1..20) and its total hits."""
+    hits = Hits(saved_searches, listings, "search_id")
+    first = saved_searches.select("search_id", F.lit(0).alias("start"), F.lit(DIGEST_SIZE).alias("size"))
+    return hits.rows(first).join(hits.totals(), "search_id").select("search_id", "position", "id", "total")
