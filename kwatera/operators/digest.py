@@ -1,4 +1,4 @@
-"""Per saved search reports built on the batch matcher: hits, success, pages, newest matches."""
+"""Per saved search reports: hits, success, pages, newest matches."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kwatera.functions.display import page_count, result_label
-from kwatera.operators.match import match_records
 from kwatera.operators.pages import Hits
 
 SUCCESS_HITS = 2
@@ -16,8 +15,7 @@ PAGE_SIZE = 20
 
 def search_hits(saved_searches: DataFrame, listings: DataFrame) -> DataFrame:
     """Per saved search (including those with no match): number of matching listings."""
-    pairs = match_records(saved_searches, listings, "search_id")
-    counts = pairs.groupBy("search_id").agg(F.count(F.lit(1)).alias("hits"))
+    counts = Hits(saved_searches, listings, "search_id").totals().select("search_id", F.col("total").alias("hits"))
     return saved_searches.select("search_id").join(counts, "search_id", "left").select(
         "search_id", F.coalesce(F.col("hits"), F.lit(0)).cast("bigint").alias("hits")
     )
