@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kwatera.functions.text import fold, trim_ws
-from kwatera.operators.match import match_records
+from kwatera.operators.pages import Hits
 
 # The five metro cities with the higher 'cheap' ceilings.
 METRO_CITIES = ["Warszawa", "Kraków", "Wrocław", "Gdańsk", "Poznań"]
@@ -114,7 +114,7 @@ def tag_intents(query_texts: DataFrame, listings: DataFrame) -> DataFrame:
 
 def intent_search(query_texts: DataFrame, listings: DataFrame) -> DataFrame:
     """Per tagged query: its filter fields, number of matching visible listings and the two-hit success flag."""
-    intents = tag_intents(query_texts, listings)
+    intents = tag_intents(query_texts, listings).checkpoint()  # read for the records and the result
     records = intents.select(
         "query_id",
         F.coalesce(F.col("offer_type"), F.lit("sale")).alias("offer_type"),
@@ -122,7 +122,7 @@ def intent_search(query_texts: DataFrame, listings: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("min_price"), "max_price", "min_area",
         F.lit(None).cast("double").alias("max_area"), F.lit(None).cast("int").alias("rooms"),
     )
-    hits = match_records(records, listings, "query_id").groupBy("query_id").agg(F.count(F.lit(1)).alias("hits"))
+    hits = Hits(records, listings, "query_id").totals().select("query_id", F.col("total").alias("hits"))
     j = intents.join(hits, "query_id", "left").withColumn("hits", F.coalesce(F.col("hits"), F.lit(0)).cast("bigint"))
     return j.select(
         "query_id", "offer_type", "q", "city", "min_area", "max_price", "degraded", "hits",
