@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kwatera.operators import requests as R
 from kwatera.operators.match import match_records, match_searches, rank_unknowns_last
+from kwatera.operators.pages import Hits
 from kwatera.operators.relevance import relevance_search
 from kwatera.operators.search import SearchFilters, filter_listings
 from kwatera.plans.publish import PUBLISHED_COLUMNS, publish_search_table, read_search_table, search_published
@@ -86,6 +87,24 @@ def test_text_searches_find_every_form(spark):
     assert {(r.search_id, r.id) for r in salted.collect()} == {(r.search_id, r.id) for r in match_searches(searches, listings).collect()}
 
 
+@pytest.mark.parametrize("unknown_passes", [False, True])
+def test_pages_cut_from_blocks_equal_all_pairs(spark, many, unknown_passes):
+    searches = _searches(spark, [
+        {}, {"offer_type": "rent", "q": "fl_t"}, {"city": "LODZ", "offer_type": "rent"}, {"min_price": 4000, "max_price": 512_000, "q": "Flat"},
+        {"min_area": 30.0, "max_area": 120.0, "rooms": 2}, {"q": "none"}, {"city": "krakow", "max_area": 90.0}, {"min_area": 9.0, "max_area": 1.0},
+    ])
+    pairs = {}
+    for r in match_records(searches, many, unknown_passes=unknown_passes).collect():
+        pairs.setdefault(r.search_id, []).append((-r.unknowns if unknown_passes else 0, r.created_at, r.id))
+    hits = Hits(searches, many, "search_id", unknown_passes, listings_per_block=7, records_per_share=3)
+    assert {r.search_id: r.total for r in hits.totals().collect()} == {s: len(found) for s, found in pairs.items()}
+    got = {}
+    for r in hits.rows(searches.select("search_id", F.lit(5).alias("start"), F.lit(20).alias("size"))).orderBy("search_id", "position").collect():
+        got.setdefault(r.search_id, []).append((r.position, r.id))
+    want = {s: list(enumerate([i for *_, i in sorted(found, reverse=True)[5:25]], 1)) for s, found in pairs.items()}
+    assert got == {s: page for s, page in want.items() if page}
+
+
 CURSORS = "request_id long, received_at timestamp, offer_type string, q string, city string, min_price string, max_price string, min_area string, max_area string, rooms string, after string, page_size string"
 
 
