@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kwatera.functions.text import WS
+from kwatera.session import written
 
 # The min-hash step runs as an Arrow-batched pandas UDF; shipping this module's
 # functions by value means executors need numpy and pandas, not this package.
@@ -82,16 +83,16 @@ def jaccard(a, b):
 
 def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Pairs (id_a < id_b) of texts whose shingle-set Jaccard similarity is at least ``min_similarity``."""
-    # Materialised once (reliable checkpoint): every later step joins these sets with themselves.
-    sets = shingle_sets(docs, id_col, text_col).withColumn("set_key", F.xxhash64("shingles")).checkpoint()
-    # Copy groups: identical shingle sets (checked on the full set, not only its hash).
-    groups = sets.groupBy("set_key", "shingles").agg(F.min("id").alias("rep"))
-    # Join on the set's hash only; the full sets are compared as a residual condition.
-    g = groups.select("set_key", F.col("shingles").alias("g_shingles"), "rep")
-    members = sets.join(g, "set_key").where(F.col("shingles") == F.col("g_shingles")).select("id", "rep")
-    reps = groups.select(F.col("rep").alias("id"), "shingles")
-
-    sig = reps.select("id", "shingles", _signature(F.col("shingles")).alias("sig"))
+    sets = shingle_sets(docs, id_col, text_col)
+    copy = F.sha2(F.array_join(F.col("shingles").cast("array<string>"), ","), 256)
+    # Written once: every later step reads these sets, most of them only the narrow columns.
+    sets = written(sets.withColumn("copy", copy), "sets")
+    # Copy groups: identical shingle sets.
+    groups = sets.groupBy("copy").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("n"))
+    members = sets.select("id", "copy").join(groups, "copy").select("id", "rep", "n")
+    reps = sets.join(groups.select(F.col("rep").alias("id"), "copy"), ["id", "copy"]).select("id", "shingles")
+
+    sig = reps.select("id", _signature(F.col("shingles")).alias("sig"))
     bands = sig.select(
         "id",
         F.posexplode(
@@ -101,13 +102,16 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, min_simila
             )
         ).alias("band", "bucket"),
     )
+    bands = written(bands, "bands")
     a, b = bands.alias("a"), bands.alias("b")
     cand = (
         a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.id") < F.col("b.id")))
         .select(F.col("a.id").alias("ra"), F.col("b.id").alias("rb"))
         .distinct()
     )
-    s = reps.select("id", "shingles")
+    # Written first: where the candidates are few, the sets of all texts need no shuffle.
+    cand = written(cand, "candidates")
+    s = sets.select("id", "shingles")
     scored = (
         cand.join(s.withColumnRenamed("id", "ra").withColumnRenamed("shingles", "sa"), "ra")
         .join(s.withColumnRenamed("id", "rb").withColumnRenamed("shingles", "sb"), "rb")
@@ -121,6 +125,8 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, min_simila
         .join(mb, F.col("mb.rep") == F.col("rb"))
         .select(F.col("ma.id").alias("x"), F.col("mb.id").alias("y"), "similarity")
     )
+    copies = members.where("n > 1")
+    ma, mb = copies.alias("ma"), copies.alias("mb")
     within = (
         ma.join(mb, (F.col("ma.rep") == F.col("mb.rep")) & (F.col("ma.id") < F.col("mb.id")))
         .select(F.col("ma.id").alias("x"), F.col("mb.id").alias("y"), F.lit(1.0).alias("similarity"))
