@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from kwatera.functions.text import fold
 from kwatera.operators.intents import known_cities
+from kwatera.session import written
 
 HASH_FEATURES = 1 << 14
 
@@ -63,6 +64,7 @@ def learn_fact_extractor(records: DataFrame, seed: int = 7) -> DataFrame:
         "source_id", "description", F.col("rooms").cast("string").alias("rooms_s"),
         F.col("floor").cast("string").alias("floor_s"), F.col("area_m2").cast("double").alias("area_m2"),
     )
+    base = written(base, "known-facts")  # every model reads it several times, and parsing the offers costs more than learning
     missing = base.where(F.col("rooms_s").isNull() | F.col("floor_s").isNull() | F.col("area_m2").isNull())
     out = missing.select("source_id")
     for label, name in (("rooms_s", "rooms"), ("floor_s", "floor")):

@@ -2,6 +2,9 @@
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
+from kwatera.operators.learned import learn_fact_extractor
 from kwatera.streaming.land import LANDED_DOCUMENT, read_landing_stream
 
 
@@ -18,3 +21,17 @@ def test_a_single_landed_file_is_dealt_out_to_several_tasks(spark, tmp_path):
     finally:
         spark.conf.set(merging, before)
     assert len(seen) == 1 and seen[0][0] > 1 and seen[0][1] == 59
+
+
+def test_learning_facts_reads_the_offers_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        read.add(1)
+        return text
+
+    rows = [(str(i), f"{i % 3 + 1} pokoje, {40 + i} m2, piętro {i % 4}", *((i % 3 + 1, i % 4, 40.0 + i) if i % 5 else (None, None, None))) for i in range(40)]
+    offers = spark.createDataFrame(rows, "source_id string, description string, rooms int, floor int, area_m2 double")
+    offers = offers.withColumn("description", F.udf(counted, "string").asNondeterministic()("description"))
+    assert learn_fact_extractor(offers).count() == 8
+    assert read.value == 40
