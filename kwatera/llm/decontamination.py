@@ -19,6 +19,8 @@ STEP = 32
 LEAST_WORDS = 8
 #: Rows of a term matrix that tasks exchange together.
 _TERMS_A_ROW = 256
+#: Passages and items whose words are compared in one pass.
+_PAIRS_AT_ONCE = 1 << 14
 
 
 @dataclass
@@ -33,6 +35,9 @@ class LatentIndex:
     items: np.ndarray  # unit vectors
     runs: np.ndarray  # sorted hashes of word runs
     run_items: np.ndarray  # the item of each run
+    own_terms: np.ndarray  # the different terms of each item, item after item
+    own_counts: np.ndarray  # how often the item has each of them
+    own_starts: np.ndarray  # first of each item's terms, and their number
 
 
 def rare_runs(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -50,6 +55,12 @@ def rare_runs(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return runs[kept][order], item[kept][order]
 
 
+def term_counts(terms: np.ndarray, words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of each item's different words in the sorted ``terms``, their counts, and where each item begins."""
+    own = [np.unique(np.searchsorted(terms, w), return_counts=True) for w in words]
+    return np.concatenate([t for t, _ in own]), np.concatenate([n for _, n in own]), np.cumsum([0, *(len(t) for t, _ in own)])
+
+
 def term_document_counts(texts: DataFrame, text: str, terms: np.ndarray) -> np.ndarray:
     """For each of the sorted ``terms`` (word hashes), the number of all texts that contain it."""
     known = texts.sparkSession.sparkContext.broadcast(terms)
@@ -132,7 +143,7 @@ def build_index(texts: DataFrame, text: str, items: DataFrame, item_id: str, pas
     weighted = (idf[:, None] * vectors).astype(np.float32)
     latent = np.stack([weighted[np.searchsorted(terms, w)].sum(0) for w in words])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    return LatentIndex(found["id"].to_numpy()[kept], words, answers, terms, weighted, latent, *rare_runs(words))
+    return LatentIndex(found["id"].to_numpy()[kept], words, answers, terms, weighted, latent, *rare_runs(words), *term_counts(terms, words))
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
@@ -221,10 +232,13 @@ def _search(index: LatentIndex, texts: list[str], cosine: float, overlap: float)
     best: dict[tuple[int, int], tuple[float, float]] = {}
     candidates = near >= cosine
     candidates[_shared_runs(index, words, place, step_start)] = True
-    for s, i in zip(*np.nonzero(candidates), strict=True):
-        doc, own = owner[s], index.words[i]
-        low = max(offsets[doc], step_start[s] - len(own))
-        around = words[low : min(offsets[doc + 1], step_start[s] + 2 * STEP + len(own))]
+    steps, items = np.nonzero(candidates)
+    lengths = np.array([len(w) for w in index.words])[items]
+    low = np.maximum(offsets[owner[steps]], step_start[steps] - lengths)
+    high = np.minimum(offsets[owner[steps] + 1], step_start[steps] + 2 * STEP + lengths)
+    possible = np.flatnonzero(_words_in_common(index, place, hits, items, low, high) / lengths >= overlap)
+    for s, i, a, b in zip(steps[possible], items[possible], low[possible], high[possible], strict=True):
+        doc, own, around = owner[s], index.words[i], words[a:b]
         share = common_subsequence(own, around) / len(own)
         if share < overlap or share < 0.9 and not np.isin(index.answers[i], around).all():
             continue
@@ -233,6 +247,23 @@ def _search(index: LatentIndex, texts: list[str], cosine: float, overlap: float)
         yield int(doc), int(i), close, share
 
 
+def _words_in_common(index: LatentIndex, place: np.ndarray, hits: np.ndarray, items: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """How many words each item shares with the words from ``low`` to ``high``, in any order: no common subsequence is longer."""
+    size = len(place) + 1
+    found = np.sort(place[hits] * size + hits)  # the known words by term, then by position
+    out = np.zeros(len(items), np.int64)
+    for k in range(0, len(items), _PAIRS_AT_ONCE):
+        part = slice(k, k + _PAIRS_AT_ONCE)
+        first = index.own_starts[items[part]]
+        n = index.own_starts[items[part] + 1] - first
+        begins = np.cumsum(n) - n
+        at = np.arange(n.sum()) + np.repeat(first - begins, n)
+        term = index.own_terms[at] * size
+        there = np.searchsorted(found, term + np.repeat(high[part], n)) - np.searchsorted(found, term + np.repeat(low[part], n))
+        out[part] = np.add.reduceat(np.minimum(there, index.own_counts[at]), begins)
+    return out
+
+
 def _shared_runs(index: LatentIndex, words: np.ndarray, place: np.ndarray, step_start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Passages and items that have a rare run in common."""
     known = np.concatenate([[0], np.cumsum(place < len(index.terms))])
