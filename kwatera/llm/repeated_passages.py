@@ -30,6 +30,8 @@ WINDOW, RUN = 50, 24
 SLICE = 1 << 16
 #: Blocks that a task holds at once.
 BLOCKS_HELD = 4
+#: Hashes of a bucket that are compared at once.
+HASHES_HELD = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _BYTE = mix(np.arange(1, 257))
 _BLOCK = "block long, ids array<long>, sizes array<long>, data binary"
@@ -72,7 +74,7 @@ def _window_hashes(data: np.ndarray) -> np.ndarray:
 
 def _by_slice(data: np.ndarray, starts: np.ndarray, hashes: Callable[[np.ndarray], np.ndarray]) -> Iterator[np.ndarray]:
     """``hashes`` at the sorted ``starts``, for one slice of the data after the other."""
-    edges = np.searchsorted(starts, np.arange(0, len(data) + SLICE, SLICE))
+    edges = np.searchsorted(starts, np.arange(0, len(data) + SLICE, SLICE, starts.dtype))
     for k, (low, high) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
         if low < high:
             yield hashes(data[k * SLICE : (k + 1) * SLICE + WINDOW - 1])[starts[low:high] - k * SLICE]
@@ -94,7 +96,9 @@ class Block:
         long = self.sizes >= WINDOW
         np.add.at(inside, first[long], 1)
         np.add.at(inside, self.ends[long] - WINDOW + 1, -1)
-        self.starts = np.flatnonzero(np.cumsum(inside[:-1], dtype=np.int8)).astype(np.int32)
+        np.cumsum(inside, dtype=np.int8, out=inside)
+        slices = range(0, len(self.data), SLICE)
+        self.starts = np.concatenate([np.zeros(0, np.int32), *[(np.flatnonzero(inside[k : k + SLICE]) + k).astype(np.int32) for k in slices]])
         # neighbouring windows mostly share their smallest hash; where starts leap, another document begins
         turns, lows, sums, done, last = [], [], [], 0, None
         both = lambda data: np.stack([_lowest_hashes(data), _window_hashes(data)], axis=1)
@@ -176,6 +180,52 @@ def _values(planes: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
+def _by_value(parts: list[np.ndarray]) -> Iterator[list[slice]]:
+    """Where the sorted hashes of each part stand, for one range of values after the other."""
+    count = sum(map(len, parts)) // HASHES_HELD + 1
+    low, high = min(int(p[0]) for p in parts), max(int(p[-1]) for p in parts)
+    bounds = np.array([low + (high - low) * k // count for k in range(1, count)], np.uint64)
+    edges = [[0, *np.searchsorted(p, bounds).tolist(), len(p)] for p in parts]
+    for k in range(count):
+        yield [slice(e[k], e[k + 1]) for e in edges]
+
+
+def _deal_out(flags: np.ndarray, parts: list[np.ndarray], at: list[slice]) -> None:
+    """Put consecutive flags into each part's slice."""
+    done = 0
+    for part, k in zip(parts, at, strict=True):
+        part[k] = flags[done : done + k.stop - k.start]
+        done += k.stop - k.start
+
+
+def _known_turns(lows: list[np.ndarray], contents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Flags of the turns of consecutive blocks: whether an earlier block has the turn, and whether its windows must be compared."""
+    low, content = np.concatenate(lows), np.concatenate(contents)
+    ends = np.cumsum([len(p) for p in lows])
+    turn = mix(low + content)
+    order = np.argsort(turn, kind="stable")  # equal turns stay in the order of their blocks
+    known, compare = np.zeros(len(low), bool), np.zeros(len(low), bool)
+    known[order[1:]] = turn[order[1:]] == turn[order[:-1]]
+    firsts = np.flatnonzero(~known)
+    if len(firsts):
+        firsts = firsts[np.argsort(low[firsts], kind="stable")]
+        new = np.append(True, low[firsts[1:]] != low[firsts[:-1]])
+        begin = np.flatnonzero(new)
+        block = np.searchsorted(ends, firsts, side="right")
+        several = block[begin] != block[np.append(begin[1:], len(firsts)) - 1]
+        compare[firsts] = several[np.cumsum(new) - 1]
+    return known, compare
+
+
+def _known_windows(hashes: list[np.ndarray]) -> np.ndarray:
+    """Flags of the windows of consecutive blocks that an earlier block has."""
+    every = np.concatenate(hashes)
+    order = np.argsort(every, kind="stable")  # equal hashes stay in the order of their blocks
+    known = np.zeros(len(every), bool)
+    known[order[1:]] = every[order[1:]] == every[order[:-1]]
+    return known
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
     """Rows in order of ``range`` and ``id`` as blocks of about ``most_bytes``; equal ids stay in one block."""
     held: list[tuple[int, bytes]] = []
@@ -201,7 +251,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.R
         yield block()
 
 
-def remove_repeats(texts: DataFrame, id_col: str, text: str, block_bytes: int = 1 << 22, bucket_bytes: int = 1 << 25) -> DataFrame:
+def remove_repeats(texts: DataFrame, id_col: str, text: str, block_bytes: int = 1 << 21, bucket_bytes: int = 1 << 25) -> DataFrame:
     """``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` for every row of ``texts``.
 
     Every byte that lies in a window of 50 bytes which also starts in a text
@@ -230,23 +280,13 @@ def remove_repeats(texts: DataFrame, id_col: str, text: str, block_bytes: int =
     def judge_turns(b: pd.DataFrame) -> pd.DataFrame:
         """Flags of each block's turns: ``known`` if an earlier block has the turn, ``open`` if its windows must be compared."""
         b = b.sort_values("block")
-        parts = [_values(h) for h in b["hashes"]]
-        low, content = np.concatenate(parts), np.frombuffer(b"".join(b["content"]), np.uint32)
-        ends = np.cumsum([len(p) for p in parts])
-        turn = mix(low + content)
-        order = np.argsort(turn, kind="stable")  # equal turns stay in the order of their blocks
-        known = np.zeros(len(low), bool)
-        known[order[1:]] = turn[order[1:]] == turn[order[:-1]]
-        firsts = np.flatnonzero(~known)
-        firsts = firsts[np.argsort(low[firsts], kind="stable")]
-        new = np.append(True, low[firsts[1:]] != low[firsts[:-1]])
-        begin = np.flatnonzero(new)
-        block = np.searchsorted(ends, firsts, side="right")
-        several = block[begin] != block[np.append(begin[1:], len(firsts)) - 1]
-        compare = np.zeros(len(low), bool)
-        compare[firsts] = several[np.cumsum(new) - 1]
-        split = lambda flags: [_packed(p) for p in np.split(flags, ends[:-1])]
-        return pd.DataFrame({"block": b["block"].to_numpy(), "bucket": b["bucket"].to_numpy(), "known": split(known), "open": split(compare)})
+        lows, contents = [_values(h) for h in b["hashes"]], [np.frombuffer(c, np.uint32) for c in b["content"]]
+        known, compare = ([np.zeros(len(p), bool) for p in lows] for _ in range(2))
+        for at in _by_value(lows):
+            found = _known_turns([p[k] for p, k in zip(lows, at, strict=True)], [c[k] for c, k in zip(contents, at, strict=True)])
+            _deal_out(found[0], known, at)
+            _deal_out(found[1], compare, at)
+        return pd.DataFrame({"block": b["block"].to_numpy(), "bucket": b["bucket"].to_numpy(), "known": [_packed(p) for p in known], "open": [_packed(p) for p in compare]})
 
     turns = blocks.mapInPandas(send_turns, "block long, bucket long, hashes binary, content binary")
     judged = turns.groupBy("bucket").applyInPandas(judge_turns, "block long, bucket long, known binary, open binary")
@@ -268,12 +308,10 @@ def remove_repeats(texts: DataFrame, id_col: str, text: str, block_bytes: int =
         """Flags of each block's windows that a block before it has."""
         b = b.sort_values("block")
         own = [_values(h) for h in b["hashes"]]
-        every = np.concatenate(own)
-        order = np.argsort(every, kind="stable")  # equal hashes stay in the order of their blocks
-        seen = np.zeros(len(every), bool)
-        seen[order[1:]] = every[order[1:]] == every[order[:-1]]
-        parts = np.split(seen, np.cumsum([len(h) for h in own])[:-1])
-        return pd.DataFrame({"block": b["block"].to_numpy(), "bucket": b["bucket"].to_numpy(), "known": [_packed(p) for p in parts]})
+        known = [np.zeros(len(p), bool) for p in own]
+        for at in _by_value(own):
+            _deal_out(_known_windows([p[k] for p, k in zip(own, at, strict=True)]), known, at)
+        return pd.DataFrame({"block": b["block"].to_numpy(), "bucket": b["bucket"].to_numpy(), "known": [_packed(p) for p in known]})
 
     by_block = blocks.groupBy("block")
     windows = by_block.cogroup(judged.groupBy("block")).applyInPandas(send_windows, "block long, bucket long, hashes binary")
@@ -284,17 +322,20 @@ def remove_repeats(texts: DataFrame, id_col: str, text: str, block_bytes: int =
         for r in b.itertuples():
             block = Block(r.ids, r.sizes, r.data)
             first, second = f[f.step == 1], f[f.step == 2]
-            hit = [block.windows(of_turns(block, first, "known"))]
+            hit = np.zeros(len(block.data), bool)
+            hit[block.windows(of_turns(block, first, "known"))] = True
             across = block.windows(of_turns(block, first, "open"))
             if len(across):
                 values, which = np.unique(mix(block.hashes(across)), return_inverse=True)
-                hit.append(across[_flags(values, buckets, dict(zip(second["bucket"], second["known"], strict=True)))[which]])
+                hit[across[_flags(values, buckets, dict(zip(second["bucket"], second["known"], strict=True)))[which]]] = True
+                del values, which
             here = block.windows(block.repeated_here())
             if len(here):
                 _, at, of = np.unique(block.hashes(here), return_index=True, return_inverse=True)
                 doc = block.ids[block.document(here)]
-                hit.append(here[doc > doc[at[of]]])
-            out += _kept(block, np.concatenate(hit))
+                hit[here[doc > doc[at[of]]]] = True
+                del at, of, doc
+            out += _kept(block, hit)
         return pd.DataFrame(out, columns=[id_col, "n_bytes", "n_removed", "n_spans", "kept"])
 
     both = judged.withColumn("step", F.lit(1)).unionByName(earlier.withColumn("step", F.lit(2)), allowMissingColumns=True)
@@ -303,11 +344,10 @@ def remove_repeats(texts: DataFrame, id_col: str, text: str, block_bytes: int =
 
 
 def _kept(block: Block, repeats: np.ndarray) -> Iterator[tuple[int, int, int, int, bytes]]:
-    change = np.zeros(len(block.data) + 1, np.int32)
-    repeats = distinct(repeats)
-    change[repeats] += 1
-    change[repeats + WINDOW] -= 1
-    gone = np.cumsum(change[:-1]) > 0
+    """Rows of the result, by flags of the bytes where a repeated window starts."""
+    change = repeats.astype(np.int8)
+    change[WINDOW:] -= repeats[:-WINDOW]
+    gone = np.cumsum(change, dtype=np.int8) > 0
     for i, size, end in zip(block.ids, block.sizes, block.ends, strict=True):
         own = gone[end - size : end]
         yield int(i), int(size), int(own.sum()), int(np.count_nonzero(np.diff(own, prepend=False) & own)), block.data[end - size : end][~own].tobytes()
