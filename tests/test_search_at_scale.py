@@ -1,6 +1,8 @@
 """Searches answered in bulk, on rows written here: relevance, unknown values, cursors, published table, text index."""
 
 import math
+import re
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -87,6 +89,23 @@ def test_text_searches_find_every_form(spark):
     assert {(r.search_id, r.id) for r in salted.collect()} == {(r.search_id, r.id) for r in match_searches(searches, listings).collect()}
 
 
+def test_matched_pairs_are_not_shuffled(spark):
+    pairs = match_searches(_searches(spark, [{"q": "flat", "city": "krakow"}, {"q": "flat"}, {"max_price": 9}]), _listings(spark, [_listing(1)]))
+    above, join, below = pairs._jdf.queryExecution().optimizedPlan().toString().partition("Join ")
+    assert join and not re.search("Union|Aggregate|Repartition|Sort", above)
+    assert "min_price" in below.splitlines()[0]  # the join that makes the pairs, not one that takes them
+
+
+def test_odd_searches_and_repeated_rows(spark):
+    rows = [_listing(1), _listing(2, city=None, price=None), _listing(2, city=None, price=None), _listing(3, title="", offer_type="rent")]
+    asked = [{"q": ""}, {"q": "flat"}, {"q": "FLAT", "city": "KRAKÓW", "max_price": 600_000}, {"q": "flat", "offer_type": None}, {"q": " "}, {"city": "", "q": ""}, {"q": "flat", "max_price": 9}]
+    searches = _searches(spark, asked)
+    got = Counter(tuple(r) for r in match_searches(searches.unionAll(searches.where("search_id = 3")), _listings(spark, rows)).collect())
+    # a listing that stands twice is found twice, and by its text once for each pair of its rows
+    assert got == {(1, 1): 1, (1, 2): 2, (2, 1): 1, (2, 2): 4, (3, 1): 2}
+    assert match_searches(searches, _listings(spark, [])).count() == match_searches(searches.limit(0), _listings(spark, rows)).count() == 0
+
+
 @pytest.mark.parametrize("unknown_passes", [False, True])
 def test_pages_cut_from_blocks_equal_all_pairs(spark, many, unknown_passes):
     searches = _searches(spark, [
