@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kwatera.operators import requests as R
 from kwatera.operators.match import match_records, match_searches, rank_unknowns_last
 from kwatera.operators.pages import Hits
+from kwatera.operators.ranking import salted_join
 from kwatera.operators.relevance import relevance_search
 from kwatera.operators.search import SearchFilters, filter_listings
 from kwatera.plans.publish import PUBLISHED_COLUMNS, publish_search_table, read_search_table, search_published
@@ -96,6 +97,15 @@ def test_matched_pairs_are_not_shuffled(spark):
     assert "min_price" in below.splitlines()[0]  # the join that makes the pairs, not one that takes them
 
 
+def test_hot_keys_are_split_without_another_shuffle(spark):
+    rows = [("a", i) for i in range(40)] + [("b", 40), (None, 41), ("c", 42)]
+    probe, build = spark.createDataFrame(rows, "k string, id long"), spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4), ("d", 5)], "k string, v long")
+    joined = salted_join(probe, build, ["k"], "id", pairs_per_task=10)
+    # each side once, and for each side the counts of the keys, which are computed once
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 4
+    assert sorted(map(tuple, joined.select("k", "id", "v").collect())) == [("a", i, v) for i in range(40) for v in (1, 2)] + [("b", 40, 3)]
+
+
 def test_odd_searches_and_repeated_rows(spark):
     rows = [_listing(1), _listing(2, city=None, price=None), _listing(2, city=None, price=None), _listing(3, title="", offer_type="rent")]
     asked = [{"q": ""}, {"q": "flat"}, {"q": "FLAT", "city": "KRAKÓW", "max_price": 600_000}, {"q": "flat", "offer_type": None}, {"q": " "}, {"city": "", "q": ""}, {"q": "flat", "max_price": 9}]
