@@ -100,16 +100,18 @@ def load_changes(listings: DataFrame, offer_files: DataFrame, model_notes: DataF
 
 def same_state(first: DataFrame, second: DataFrame, key: str = "source_id") -> DataFrame:
     """Rows of one state missing from the other, both ways, counting repeats; empty when equal."""
-    a_only = first.exceptAll(second).select(F.lit("first_only").alias("side"), key)
-    b_only = second.exceptAll(first).select(F.lit("second_only").alias("side"), key)
-    return a_only.unionByName(b_only)
+    rows = first.withColumn("_extra", F.lit(1)).unionAll(second.withColumn("_extra", F.lit(-1)))
+    extra = rows.groupBy(*first.columns).agg(F.sum("_extra").cast("int").alias("_extra")).where("_extra != 0")
+    side = F.when(F.col("_extra") > 0, F.lit("first_only")).otherwise(F.lit("second_only"))
+    return extra.select(F.explode(F.array_repeat(side, F.abs("_extra"))).alias("side"), key)
 
 
 def rerun_check(
     listings: DataFrame, offer_files: DataFrame, model_notes: DataFrame, load_time: datetime = DEFAULT_LOAD_TIME
 ) -> DataFrame:
     """Idempotence: build once, build again on the result; report every difference."""
-    a = build_listings(listings, offer_files, model_notes, load_time)
+    # Stored like any loaded table: the second load and the comparison read it several times.
+    a = build_listings(listings, offer_files, model_notes, load_time).checkpoint()
     b = build_listings(a, offer_files, model_notes, load_time)
     return same_state(a, b)
 

@@ -155,3 +155,13 @@ def test_load_is_idempotent(spark, small):
     built = L.build_listings(listings, files, notes)
     assert built.count() == built.select("source", "source_id").distinct().count()
     assert built.agg(F.min("id")).first()[0] == listings.agg(F.min("id")).first()[0]
+
+
+def test_same_state_counts_repeats_in_one_shuffle(spark):
+    schema = "source_id string, price long"
+    first = spark.createDataFrame([("a", 1), ("a", 1), ("a", 1), ("b", None), ("c", 3), (None, 4)], schema)
+    second = spark.createDataFrame([("a", 1), ("b", None), ("c", 4), ("c", 4), (None, 4)], schema)
+    found = L.same_state(first, second)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(map(tuple, found.collect())) == [("first_only", "a")] * 2 + [("first_only", "c")] + [("second_only", "c")] * 2
+    assert L.same_state(first, first).count() == 0
